@@ -14,12 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closingbell.functions.text import statistics_text_lines
-from closingbell.operators import daily, history, monthly, requests
+from closingbell.operators import daily, history, monthly, reconcile, requests
 from closingbell.plans.defaults import busiest_exchange, latest_month, latest_trading_day
 from closingbell.plans.listing_jobs import run_distinct_run_requests
 from closingbell.session import new_run_folder
 from closingbell.sinks import catalog, reports, statistics_store
-from closingbell.sources.tables import read_bars
+from closingbell.sources.tables import read_bars, read_exported_stats
 
 
 def fresh_database(spark: SparkSession, label: str) -> tuple[str, str]:
@@ -130,3 +130,8 @@ def run_requested_monthly_reports(spark: SparkSession, root: str, k: int = 10) -
     folder = new_run_folder(spark, "requested-reports")
     reports.write_report_folders(result, folder)
     return result
+
+
+def run_export_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Compare the export table with snapshots recomputed from the bars."""
+    return reconcile.export_reconciliation(read_exported_stats(spark, root), read_bars(spark, root))
