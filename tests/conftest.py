@@ -23,10 +23,8 @@ def data_root(name: str) -> str:
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = local_session(cores=4, shuffle_partitions=8, app_name="closingbell-tests")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = str(tmp_path_factory.mktemp("checkpoints"))
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
+    if not session.sparkContext._jsc.sc().getCheckpointDir().isDefined():
+        session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
     yield session
 
 
