@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closingbell.operators import calendar, cleaning, daily, history, listings
-from closingbell.plans.defaults import busiest_exchange, latest_trading_day
+from closingbell.plans.defaults import busiest_exchange_and_day, latest_trading_day
 from closingbell.sources.tables import read_bars
 
 
@@ -37,7 +37,9 @@ def run_trading_calendar(spark: SparkSession, root: str) -> DataFrame:
 def run_lookback_anchors(spark: SparkSession, root: str, xchange: str | None = None,
                          day=None) -> DataFrame:
     bars = read_bars(spark, root)
-    xchange = xchange or busiest_exchange(bars)
+    if xchange is None:
+        xchange, busiest_day = busiest_exchange_and_day(bars)
+        day = day or busiest_day
     day = day or latest_trading_day(bars, xchange)
     return calendar.lookback_anchors(bars, xchange, day)
 
@@ -49,7 +51,9 @@ def run_lookback_anchors_history(spark: SparkSession, root: str) -> DataFrame:
 def run_quote_with_prev_close(spark: SparkSession, root: str, xchange: str | None = None,
                               day=None) -> DataFrame:
     bars = read_bars(spark, root)
-    xchange = xchange or busiest_exchange(bars)
+    if xchange is None:
+        xchange, busiest_day = busiest_exchange_and_day(bars)
+        day = day or busiest_day
     day = day or latest_trading_day(bars, xchange)
     return daily.quote_with_prev_close(bars, xchange, day)
 

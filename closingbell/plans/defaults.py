@@ -35,6 +35,15 @@ def latest_trading_day(bars: DataFrame, xchange: str | None = None) -> _dt.date
     return traded.agg(F.max("trade_date")).first()[0]
 
 
+def busiest_exchange_and_day(bars: DataFrame) -> tuple[str | None, _dt.date | None]:
+    """The busiest exchange and its latest trading day, from one aggregate."""
+    traded = (F.col("volume") > 0) & F.col("symbol").isNotNull()
+    row = (bars.groupBy("xchange")
+           .agg(F.count(F.lit(1)).alias("n"), F.max(F.when(traded, F.col("trade_date"))).alias("day"))
+           .orderBy(F.desc("n"), F.asc("xchange")).select("xchange", "day").first())
+    return (None, None) if row is None else (row[0], row[1])
+
+
 def latest_month(bars: DataFrame, xchange: str | None = None) -> str | None:
     day = latest_trading_day(bars, xchange)
     return None if day is None else day.strftime("%Y-%m")
@@ -44,4 +53,5 @@ def month_of(day: _dt.date) -> str:
     return day.strftime("%Y-%m")
 
 
-__all__ = ["busiest_exchange", "latest_trading_day", "latest_month", "month_of", "month_key"]
+__all__ = ["busiest_exchange", "busiest_exchange_and_day", "latest_trading_day", "latest_month",
+           "month_of", "month_key"]

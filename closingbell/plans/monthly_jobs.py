@@ -10,13 +10,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from closingbell.operators import monthly
-from closingbell.plans.defaults import busiest_exchange, latest_month
+from closingbell.plans.defaults import busiest_exchange_and_day, latest_month
 from closingbell.sources.tables import read_bars
 
 
 def _month_bars(spark: SparkSession, root: str, xchange: str | None, month: str | None):
     bars = read_bars(spark, root)
-    xchange = xchange or busiest_exchange(bars)
+    if xchange is None:
+        xchange, busiest_day = busiest_exchange_and_day(bars)
+        month = month or (busiest_day.strftime("%Y-%m") if busiest_day else None)
     month = month or latest_month(bars, xchange)
     return monthly.month_bars(bars, xchange, month)
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from closingbell.functions.text import statistics_text_lines
 from closingbell.operators import daily, history, monthly, reconcile, requests
-from closingbell.plans.defaults import busiest_exchange, latest_month, latest_trading_day
+from closingbell.plans.defaults import busiest_exchange_and_day, latest_month, latest_trading_day
 from closingbell.plans.listing_jobs import run_distinct_run_requests
 from closingbell.session import new_run_folder
 from closingbell.sinks import catalog, reports, statistics_store
@@ -32,7 +32,9 @@ def fresh_database(spark: SparkSession, label: str) -> tuple[str, str]:
 
 def _snapshot_args(spark, root, xchange, day):
     bars = read_bars(spark, root)
-    xchange = xchange or busiest_exchange(bars)
+    if xchange is None:
+        xchange, busiest_day = busiest_exchange_and_day(bars)
+        day = day or busiest_day
     day = day or latest_trading_day(bars, xchange)
     return bars, xchange, day
 
@@ -82,7 +84,9 @@ def run_statistics_backfill(spark: SparkSession, root: str, first=None, last=Non
 
 def _report_args(spark, root, xchange, month):
     bars = read_bars(spark, root)
-    xchange = xchange or busiest_exchange(bars)
+    if xchange is None:
+        xchange, busiest_day = busiest_exchange_and_day(bars)
+        month = month or (busiest_day.strftime("%Y-%m") if busiest_day else None)
     month = month or latest_month(bars, xchange)
     return bars, xchange, month
 
