@@ -103,3 +103,33 @@ def anchors_history(calendar: DataFrame) -> DataFrame:
 def lookback_anchors_history(bars: DataFrame, xchange: str | None = None) -> DataFrame:
     """Anchors for every exchange and every one of its trading days."""
     return anchors_history(trading_calendar(bars, xchange))
+
+
+def symbol_gaps(bars: DataFrame, xchange: str | None = None) -> DataFrame:
+    """Runs of the exchange's trading days a symbol skipped between two of its bars.
+
+    Each trading day gets its number within the exchange's calendar (a small
+    table, joined as a broadcast after it is measured); a symbol's bars,
+    ordered by date, skipped ``n`` days wherever consecutive numbers differ by
+    ``n + 1``. One row per gap: the first and last skipped day and how many.
+    """
+    scoped = bars if xchange is None else bars.where(F.col("xchange") == xchange)
+    active = active_bars(scoped)
+    numbered = calendar_from_active(active).withColumn(
+        "day_no", F.row_number().over(Window.partitionBy("xchange").orderBy("trade_date")))
+    per_bar = active.select("xchange", "symbol", "trade_date").join(
+        numbered, ["xchange", "trade_date"])
+    w = Window.partitionBy("xchange", "symbol").orderBy("day_no")
+    gaps = per_bar.select(
+        "xchange", "symbol", "day_no", F.lag("day_no").over(w).alias("prev_no")
+    ).where(F.col("day_no") - F.col("prev_no") > 1)
+    first_day = numbered.select("xchange", F.col("day_no").alias("first_no"),
+                                F.col("trade_date").alias("first_missing"))
+    last_day = numbered.select("xchange", F.col("day_no").alias("last_no"),
+                               F.col("trade_date").alias("last_missing"))
+    return (gaps.withColumn("first_no", F.col("prev_no") + 1)
+            .withColumn("last_no", F.col("day_no") - 1)
+            .join(first_day, ["xchange", "first_no"])
+            .join(last_day, ["xchange", "last_no"])
+            .select("xchange", "symbol", "first_missing", "last_missing",
+                    (F.col("day_no") - F.col("prev_no") - 1).cast("bigint").alias("missing_days")))

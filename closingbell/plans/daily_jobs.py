@@ -88,3 +88,8 @@ def run_prev_close_history(spark: SparkSession, root: str) -> DataFrame:
 
 def run_dual_listings(spark: SparkSession, root: str) -> DataFrame:
     return listings.dual_listings(read_bars(spark, root))
+
+
+def run_symbol_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Trading days each symbol skipped between its first and last bar, as runs."""
+    return calendar.symbol_gaps(read_bars(spark, root))
