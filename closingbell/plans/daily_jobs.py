@@ -12,12 +12,20 @@ from pyspark.sql import functions as F
 
 from closingbell.operators import calendar, cleaning, daily, history, listings
 from closingbell.plans.defaults import busiest_exchange_and_day, latest_trading_day
+from closingbell.session import new_run_folder
 from closingbell.sources.tables import read_bars
 
 
-def run_dedupe_bars(spark: SparkSession, root: str) -> DataFrame:
-    """Clean bars: one row per key whose stored versions agree."""
-    return cleaning.clean_bars(read_bars(spark, root))
+def run_dedupe_bars(spark: SparkSession, root: str, quarantine_dir: str | None = None) -> DataFrame:
+    """Clean bars: one row per key whose stored versions agree.
+
+    Every row of a key with conflicting versions is written to a quarantine
+    folder (a fresh run folder unless one is given) for inspection.
+    """
+    bars = read_bars(spark, root)
+    quarantine_dir = quarantine_dir or new_run_folder(spark, "bar-conflicts")
+    cleaning.conflicting_bars(bars).write.mode("overwrite").parquet(quarantine_dir)
+    return cleaning.clean_bars(bars)
 
 
 def run_bar_key_duplicates(spark: SparkSession, root: str) -> DataFrame:

@@ -95,3 +95,16 @@ def test_monthly_reports(bars):
         ("BBB", 17, D("-20.00")), ("DDD", 17, None)]
     reports = monthly.monthly_reports(mb)
     assert reports.count() == 5 + 5 + 5 + 5 + 10
+
+
+def test_conflicting_versions_are_quarantined(spark, bars):
+    from closingbell.operators import cleaning
+    # Made-up rows for the test: one exact repeat and one corrected second version.
+    repeat = bars.where("symbol = 'CCC'")
+    corrected = bars.where("symbol = 'BBB' AND trade_date = '2017-01-13'").selectExpr(
+        "symbol", "trade_date", "open", "high", "low", "close", "volume + 1 AS volume", "xchange")
+    dirty = bars.unionByName(repeat).unionByName(corrected)
+    clean = cleaning.clean_bars(dirty)
+    assert clean.count() == bars.count() - 1
+    assert clean.where("symbol = 'BBB' AND trade_date = '2017-01-13'").count() == 0
+    assert cleaning.conflicting_bars(dirty).count() == 2
