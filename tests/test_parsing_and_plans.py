@@ -72,3 +72,13 @@ def test_no_python_in_the_hot_path(spark):
     for df in (daily.daily_statistics(bars, "2026-11-30"), history.rolling_statistics(bars)):
         plan = _plan(df)
         assert "EvalPython" not in plan and "PythonUDF" not in plan
+
+
+def test_all_dates_windows_share_one_shuffle(spark):
+    bars = read_bars(spark, data_root("sf0.01"))
+    plan = _plan(history.rolling_statistics(bars))
+    window_ops = [line for line in plan.splitlines() if line.strip().startswith("(") and " Window" in line]
+    # One window over each symbol's bars, one over each exchange's calendar.
+    assert len(window_ops) == 2
+    assert plan.count("hashpartitioning(xchange") >= 1
+    assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
