@@ -10,7 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closingbell.llm.chunked_encoding import decode_documents, encode_documents
+from closingbell.llm.exact_dedup import exact_duplicates
+from closingbell.llm.line_dedup import drop_repeated_lines
 from closingbell.llm.shared import read_documents, tokenizer_definition
+from closingbell.llm.source_mixing import WORD, mix_sources
 from closingbell.llm.token_counts import count_tokens
 
 CONTEXT_TOKENS = 1024
@@ -30,3 +33,22 @@ def run_encoding_round_trip(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def run_exact_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """The equal-text group of every document and whether the document stays."""
+    return exact_duplicates(read_documents(spark, root))
+
+
+def run_source_mix(spark: SparkSession, root: str) -> DataFrame:
+    """How many words of every document the training mix takes."""
+    size = F.coalesce(F.regexp_count("doc.text", F.lit(WORD)), F.lit(0)).cast("long")
+    return mix_sources(read_documents(spark, root)).select(
+        "doc.doc_id", size.alias("size"), "source_size", "target",
+        (size * F.col("copies")).alias("taken"))
+
+
+def run_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Lines dropped from every document because many documents repeat them."""
+    return drop_repeated_lines(read_documents(spark, root)).select(
+        "doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
