@@ -6,15 +6,19 @@ compared without storing the corpus again.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closingbell.llm.chunked_encoding import decode_documents, encode_documents
+from closingbell.llm.embedding_dedup import embedding_links
 from closingbell.llm.exact_dedup import exact_duplicates
+from closingbell.llm.language_labels import identify_languages, learn_languages
 from closingbell.llm.line_dedup import drop_repeated_lines
+from closingbell.llm.near_dedup import near_duplicates
 from closingbell.llm.shared import read_documents, tokenizer_definition
 from closingbell.llm.source_mixing import WORD, mix_sources
 from closingbell.llm.token_counts import count_tokens
+from closingbell.sources.tables import read_table
 
 CONTEXT_TOKENS = 1024
 
@@ -52,3 +56,26 @@ def run_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
     """Lines dropped from every document because many documents repeat them."""
     return drop_repeated_lines(read_documents(spark, root)).select(
         "doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def run_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """The class of near-duplicates of every document and whether the document stays."""
+    return near_duplicates(read_documents(spark, root))
+
+
+def run_embedding_links(spark: SparkSession, root: str) -> DataFrame:
+    """How many embeddings each one is close to, and the group that closeness joins it to."""
+    return embedding_links(read_table(spark, root, "embeddings"))
+
+
+def held_out() -> Column:
+    """A fixed quarter of the documents that no model learns from."""
+    return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+
+
+def run_language_labels(spark: SparkSession, root: str) -> DataFrame:
+    """The language of every document, from a model learned on the documents not held out."""
+    docs = read_documents(spark, root)
+    model = learn_languages(docs.where(~held_out()))
+    return identify_languages(docs, model).select(
+        "doc_id", held_out().alias("held_out"), "lang_pred", "score", "runs")
