@@ -16,7 +16,7 @@ from math import log
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from closingbell.llm.components import connected_components
@@ -137,9 +137,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     Texts without words are near-duplicates of nothing. Ids must be unique. Other
     columns of ``docs`` are ignored, whatever their names.
 
-    Within a band, documents are compared with one leader; those that differ from
-    it form a smaller group with a new leader, until none is left. So a group of
-    any size costs its size, not its square.
+    Within a band, documents are compared with one leader. Those that differ from
+    it are compared with the next four, then sixteen, until none is left. So a
+    group of near-duplicates costs its size, not its square.
     """
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     signatures = stored(docs.mapInArrow(
@@ -149,20 +149,28 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     equal = stored(signatures.where("n_cells > 0").groupBy("content", "content2")
                    .agg(F.min("doc_id").alias("first_id")), "equal-texts")
     firsts = signatures.join(equal.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
-    members = firsts.select("doc_id", F.explode("bands").alias("band"))
+    members = firsts.select("doc_id", "n_cells", F.explode("bands").alias("band"))
     shared_bands = stored(members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1"), "shared-bands")
     members = stored(members.join(shared_bands, "band", "left_semi"), "band-members")
     cells = stored(docs.join(stored(members.select("doc_id").distinct(), "candidates"), "doc_id", "left_semi")
                    .mapInArrow(_cell_rows, "doc_id long, cells array<long>"), "candidate-shingles")
     links = [signatures.where("n_cells > 0").join(equal, ["content", "content2"])
              .select("doc_id", F.col("first_id").alias("leader"))]
+    n_leaders = 1
     while not members.isEmpty():
-        leaders = stored(members.groupBy("band").agg(F.min("doc_id").alias("leader")), "band-leaders")
-        compared = stored(members.join(leaders, "band").where("doc_id > leader"), "compared")
+        first = F.row_number().over(Window.partitionBy("band").orderBy("doc_id"))
+        leaders = stored(members.withColumn("place", first).where(F.col("place") <= n_leaders)
+                         .select("band", F.col("doc_id").alias("leader"), F.col("n_cells").alias("leader_cells")),
+                         "band-leaders")
+        close_in_size = (F.least("n_cells", "leader_cells") >= SIMILARITY * F.greatest("n_cells", "leader_cells"))
+        compared = stored(members.join(leaders, "band").where(F.col("doc_id") > F.col("leader"))
+                          .where(close_in_size).select("band", "doc_id", "leader"), "compared")
         linked = stored(_confirmed(compared.select("doc_id", "leader").distinct(), cells), "near-links")
         links.append(linked)
-        members = stored(compared.join(linked, ["doc_id", "leader"], "left_anti").select("doc_id", "band"),
-                         "band-members")
+        settled = (compared.join(linked, ["doc_id", "leader"]).select("band", "doc_id")
+                   .unionByName(leaders.select("band", F.col("leader").alias("doc_id"))).distinct())
+        members = stored(members.join(settled, ["band", "doc_id"], "left_anti"), "band-members")
+        n_leaders *= 4
     every_link = links[0]
     for more in links[1:]:
         every_link = every_link.unionByName(more)
