@@ -77,18 +77,18 @@ def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return np.asarray(values.flatten()).reshape(len(column), -1) if len(column) else np.empty((0, 1))
 
 
-def _unit_vectors(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
+def _unit_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Usable vectors in double precision at length 1; all others link with nothing."""
-    usable = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    # Dividing by the largest component first keeps tiny and huge vectors exact.
-    scaled = F.transform("vector", lambda x: x / F.col("largest"))
-    length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))
-    return (vectors.select(F.col(id_col).cast("long").alias("vec_id"),
-                           F.col(vector_col).cast("array<double>").alias("vector"))
-            .where(usable & (F.size("vector") > 0))
-            .withColumn("largest", F.array_max(F.transform("vector", F.abs))).where("largest > 0")
-            .withColumn("vector", scaled).withColumn("length", length)
-            .select("vec_id", F.transform("vector", lambda x: x / F.col("length")).alias("vector")))
+    for batch in batches:
+        ids, units = [], []
+        for vec_id, values in zip(*(column.to_pylist() for column in batch.columns)):
+            vector = np.array(values or (), float)  # a null component becomes NaN
+            if len(vector) and np.isfinite(vector).all() and vector.any():
+                vector = vector / np.abs(vector).max()  # keeps tiny and huge vectors exact
+                ids.append(vec_id)
+                units.append(vector / np.sqrt(vector @ vector))
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(ids, pa.int64()), pa.array(units, pa.list_(pa.float64()))], ["vec_id", "vector"])
 
 
 def embedding_links(vectors: DataFrame, min_cosine: float = 0.9, id_col: str = "vec_id",
@@ -102,7 +102,8 @@ def embedding_links(vectors: DataFrame, min_cosine: float = 0.9, id_col: str = "
     once. Other columns are ignored, whatever their names.
     """
     spark = vectors.sparkSession
-    units = stored(_unit_vectors(vectors, id_col, vector_col), "unit-vectors")
+    units = stored(vectors.select(F.col(id_col).cast("long"), vector_col).mapInArrow(
+        _unit_rows, "vec_id long, vector array<double>"), "unit-vectors")
     distinct = stored(units.groupBy("vector").agg(F.min("vec_id").alias("first_id"), F.count("*").alias("n")),
                       "distinct-vectors")
     size = distinct.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
@@ -136,7 +137,7 @@ def embedding_links(vectors: DataFrame, min_cosine: float = 0.9, id_col: str = "
         """Each vector once for every block of every list that can hold a link."""
         centres, used = quantiser.value.centres, np.array(sorted(lists))
         radius = np.array([lists[k][0] for k in used])
-        for batch in batches:
+        for batch in (b.slice(i, 512) for b in batches for i in range(0, b.num_rows, 512)):
             away = np.sqrt(_squared_distances(_matrix(batch.column("vector")), centres))
             near = (away[:, used] <= radius + reach) & (away[:, used] <= away.min(axis=1)[:, None] + 2 * reach)
             rows, found = np.nonzero(near)

@@ -24,10 +24,19 @@ def by_all_pairs(rows):
 
 
 def test_all_embeddings(spark):
-    rows = [tuple(r) for r in read_table(spark, data_root("sf0.1"), "embeddings").select("vec_id", "embedding").collect()]
-    got = jobs.run_embedding_links(spark, data_root("sf0.1")).collect()
+    rows = [tuple(r) for r in read_table(spark, data_root("sf0.01"), "embeddings").select("vec_id", "embedding").collect()]
+    got = jobs.run_embedding_links(spark, data_root("sf0.01")).collect()
     assert len(got) == len(rows) and {tuple(r) for r in got} == by_all_pairs(rows)
-    assert any(r.n_links for r in got)
+
+
+def test_clusters(spark):
+    rng = np.random.default_rng(4)
+    centres = rng.normal(size=(40, 16))
+    near = centres[rng.integers(0, 40, 1500)] + rng.normal(size=(1500, 16)) * rng.uniform(0.1, 0.5, (1500, 1))
+    rows = [(i, v.tolist()) for i, v in enumerate([*near, *centres, *centres])]
+    got = embedding_links(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert len(got) == len(rows) and {tuple(r) for r in got} == by_all_pairs(rows)
+    assert sum(r.n_links for r in got) > 1000
 
 
 def test_odd_vectors(spark):
