@@ -12,6 +12,7 @@ a whole band are candidates, confirmed by their exact similarity.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from math import log
 
 import numpy as np
@@ -129,6 +130,10 @@ def _confirmed(pairs: DataFrame, cells: DataFrame) -> DataFrame:
             .select("doc_id", "leader"))
 
 
+def _together(parts: list[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, parts)
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, ``class_id``, ``kept``.
 
@@ -138,8 +143,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     columns of ``docs`` are ignored, whatever their names.
 
     Within a band, documents are compared with one leader. Those that differ from
-    it are compared with the next four, then sixteen, until none is left. So a
-    group of near-duplicates costs its size, not its square.
+    it are compared with the next four, then sixteen, until none is left or all are
+    linked through others. So a group of near-duplicates costs its size, not its square.
     """
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     signatures = stored(docs.mapInArrow(
@@ -157,24 +162,30 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     links = [signatures.where("n_cells > 0").join(equal, ["content", "content2"])
              .select("doc_id", F.col("first_id").alias("leader"))]
     n_leaders = 1
+    members = members.withColumn("class_id", F.col("doc_id"))
     while not members.isEmpty():
         first = F.row_number().over(Window.partitionBy("band").orderBy("doc_id"))
         leaders = stored(members.withColumn("place", first).where(F.col("place") <= n_leaders)
-                         .select("band", F.col("doc_id").alias("leader"), F.col("n_cells").alias("leader_cells")),
-                         "band-leaders")
+                         .select("band", F.col("doc_id").alias("leader"), F.col("n_cells").alias("leader_cells"),
+                                 F.col("class_id").alias("leader_class")), "band-leaders")
         close_in_size = (F.least("n_cells", "leader_cells") >= SIMILARITY * F.greatest("n_cells", "leader_cells"))
         compared = stored(members.join(leaders, "band").where(F.col("doc_id") > F.col("leader"))
-                          .where(close_in_size).select("band", "doc_id", "leader"), "compared")
+                          .where(close_in_size & (F.col("class_id") != F.col("leader_class"))).select("band", "doc_id", "leader"), "compared")
         linked = stored(_confirmed(compared.select("doc_id", "leader").distinct(), cells), "near-links")
         links.append(linked)
         settled = (compared.join(linked, ["doc_id", "leader"]).select("band", "doc_id")
                    .unionByName(leaders.select("band", F.col("leader").alias("doc_id"))).distinct())
-        members = stored(members.join(settled, ["band", "doc_id"], "left_anti"), "band-members")
+        # Documents that links have already joined need no comparison with one another.
+        classes = connected_components(_together(links[1:]))
+        rest = stored(
+            members.drop("class_id").join(settled, ["band", "doc_id"], "left_anti")
+            .join(classes, F.col("doc_id") == F.col("node"), "left")
+            .select("band", "doc_id", "n_cells", F.coalesce("component", "doc_id").alias("class_id")), "band-rest")
+        apart = rest.groupBy("band").agg(F.min("class_id").alias("low"), F.max("class_id").alias("high"))
+        members = stored(rest.join(stored(apart.where("low < high"), "open-bands"), "band", "left_semi"),
+                         "band-members")
         n_leaders *= 4
-    every_link = links[0]
-    for more in links[1:]:
-        every_link = every_link.unionByName(more)
-    classes = connected_components(every_link)
+    classes = connected_components(_together(links))
     return (docs.select("doc_id").join(classes, F.col("doc_id") == F.col("node"), "left")
             .withColumn("class_id", F.coalesce("component", "doc_id"))
             .select("doc_id", "class_id", F.col("class_id").eqNullSafe(F.col("doc_id")).alias("kept")))
