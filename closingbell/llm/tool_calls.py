@@ -59,10 +59,21 @@ def schema_errors(value: object, schema: dict, at: str = "arguments") -> list[st
 
 
 def _levels(calls: DataFrame) -> DataFrame:
-    """``level`` of every call that can run: one more than the highest among the calls it uses."""
-    uses = stored(calls.select(*KEY, F.explode("uses").alias("used")), "call-uses")
-    done = calls.where(F.size("uses") == 0).select(*KEY, F.lit(0).alias("level"))
-    waiting = stored(uses.select(*KEY).distinct(), "waiting-calls")
+    """``level`` of every call that can run.
+
+    Sorting by turn suffices for calls that use earlier turns only; they have
+    level 0. The others, and all that use them, come one level after what they use.
+    """
+    turns = calls.select("conv_id", F.col("call_id").alias("used"), F.col("turn").alias("used_turn"))
+    uses = stored(calls.select(*KEY, "turn", F.explode("uses").alias("used"))
+                  .join(turns, ["conv_id", "used"], "left"), "call-uses")
+    new = stored(uses.where("used_turn is null or used_turn >= turn").select(*KEY).distinct(), "late-calls")
+    waiting = new
+    while not new.isEmpty():
+        behind = uses.join(new.select("conv_id", F.col("call_id").alias("used")), ["conv_id", "used"], "left_semi")
+        new = stored(behind.select(*KEY).distinct().join(waiting, KEY, "left_anti"), "late-calls")
+        waiting = stored(waiting.unionByName(new), "waiting-calls")
+    done = calls.join(waiting, KEY, "left_anti").select(*KEY, F.lit(0).alias("level"))
     while not waiting.isEmpty():
         ready = done.select("conv_id", F.col("call_id").alias("used"), F.col("level").alias("used_level"))
         found = stored(
@@ -83,8 +94,8 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: dict[str, dic
     ``results`` has ``conv_id, call_id, turn, content``; other columns are
     ignored. ``schemas`` holds the JSON schema of each tool's arguments.
 
-    Returned are ``conv_id, call_id, turn, level`` (records sorted by these two
-    follow every call they use; null if that is impossible), ``status``
+    Returned are ``conv_id, call_id, turn, level`` (records sorted by level and turn
+    follow every call they use; level is null if that is impossible), ``status``
     (``linked``, ``no result`` or ``no call``), ``errors`` and ``record``, the
     canonical JSON. When an identifier repeats, the earliest call and the
     earliest result count, ties by content. Rows without identifiers are left out.

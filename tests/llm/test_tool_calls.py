@@ -32,7 +32,7 @@ def test_linking(spark):
                                      (3, "x", 1, "lost")], "conv_id long, call_id string, turn long, content string")
     got = {(r.conv_id, r.call_id): r for r in link_tool_calls(calls, results, {"find": SCHEMA}).collect()}
     assert {k: (r.level, r.status) for k, r in got.items()} == {
-        (1, "a"): (0, "linked"), (1, "b"): (2, "no result"), (1, "c"): (1, "linked"), (1, "d"): (None, "no result"),
+        (1, "a"): (0, "linked"), (1, "b"): (1, "no result"), (1, "c"): (0, "linked"), (1, "d"): (None, "no result"),
         (2, "a"): (None, "no result"), (2, "b"): (None, "no result"), (2, "c"): (0, "no result"),
         (2, "d"): (0, "no result"), (3, "x"): (None, "no call")}
     assert got[1, "a"].record == '{"arguments":{"n":1,"q":"é"},"id":"a","name":"find","result":"yes"}'
