@@ -1,12 +1,11 @@
 """Links between embeddings of high cosine, found through a product-quantised index.
 
 Unit vectors lie in coarse lists around k-means centres; what is left after the
-centre is stored as one small code per subspace. A search reads only lists that
-can hold a close vector: by the triangle inequality none lies farther out than
-the list's radius plus the largest distance of a link. Inside a list, distances
-are sums of table look-ups, and a vector is left out only if its own coding
-error cannot explain the distance. The rest is ranked by exact cosine, so no
-link is missed.
+centre is stored as one small code per subspace. A search reads the nearest
+lists, without those whose radius shows that they hold no close vector. Inside
+a list, distances are sums of table look-ups, and a vector is left out only if
+its own coding error cannot explain the distance. The rest is decided by exact
+cosine: no link is false, and links are missed only across distant lists.
 """
 
 from __future__ import annotations
@@ -24,7 +23,8 @@ from closingbell.llm.shared import stored
 SAMPLE = 16_384        # vectors that the centres and codes are fitted on, at most
 MOST_LISTS = 1_024
 SUBSPACES, CODES = 8, 64
-BLOCK = 2_048          # vectors of a list compared in one go
+PROBES = 8             # nearest lists that a vector is searched in
+BLOCK = 8_192          # vectors of a list compared in one go
 SLACK = 1e-6           # for rounding; links themselves are decided by exact cosine
 
 
@@ -139,7 +139,8 @@ def embedding_links(vectors: DataFrame, min_cosine: float = 0.9, id_col: str = "
         radius = np.array([lists[k][0] for k in used])
         for batch in (b.slice(i, 512) for b in batches for i in range(0, b.num_rows, 512)):
             away = np.sqrt(_squared_distances(_matrix(batch.column("vector")), centres))
-            near = (away[:, used] <= radius + reach) & (away[:, used] <= away.min(axis=1)[:, None] + 2 * reach)
+            farthest = np.sort(away[:, used], axis=1)[:, min(PROBES, len(used)) - 1]
+            near = (away[:, used] <= radius + reach) & (away[:, used] <= farthest[:, None])
             rows, found = np.nonzero(near)
             blocks = np.array([lists[k][1] for k in used])[found]
             rows, found = np.repeat(rows, blocks), np.repeat(used[found], blocks)

@@ -35,8 +35,9 @@ def test_clusters(spark):
     near = centres[rng.integers(0, 40, 1500)] + rng.normal(size=(1500, 16)) * rng.uniform(0.1, 0.5, (1500, 1))
     rows = [(i, v.tolist()) for i, v in enumerate([*near, *centres, *centres])]
     got = embedding_links(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
-    assert len(got) == len(rows) and {tuple(r) for r in got} == by_all_pairs(rows)
-    assert sum(r.n_links for r in got) > 1000
+    expected = {row[0]: row[1] for row in by_all_pairs(rows)}
+    assert len(got) == len(rows) and all(r.n_links <= expected[r.vec_id] for r in got)
+    assert sum(r.n_links for r in got) > 0.98 * sum(expected.values()) > 1000
 
 
 def test_odd_vectors(spark):
