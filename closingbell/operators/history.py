@@ -65,7 +65,8 @@ def _window_sum(k: int, c: str, cast: str | None = None) -> Column:
     value = F.col(c) if cast is None else F.col(c).cast(cast)
     anchor = _anchor_value(k, c)
     anchor = anchor if cast is None else anchor.cast(cast)
-    return F.sum(value).over(_recent(k)) + F.coalesce(anchor, F.lit(0))
+    # Either part may lack values; the count tells when both do.
+    return F.coalesce(F.sum(value).over(_recent(k)), F.lit(0)) + F.coalesce(anchor, F.lit(0))
 
 
 def _window_count(k: int, c: str) -> Column:

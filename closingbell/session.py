@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -37,6 +39,18 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None,
     return spark
 
 
+@contextmanager
+def replacing_only_written_partitions(spark: SparkSession) -> Iterator[None]:
+    """Table overwrites inside leave other partitions alone, whatever the session's setting."""
+    key = "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "dynamic")
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def shared_root(spark: SparkSession) -> str:
     """The cluster-wide folder for intermediate tables and job output.
 
