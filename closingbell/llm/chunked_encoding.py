@@ -100,6 +100,11 @@ def join_chunks(bpe: ByteBpe, data: bytes, places: list[int], parts: list[np.nda
     return np.concatenate(done)
 
 
+def _small(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches of at most 1,000 rows, so that few ids are held at once."""
+    return (batch.slice(i, 1_000) for batch in batches for i in range(0, batch.num_rows, 1_000))
+
+
 def _shared_chunks(docs: DataFrame, definition: str) -> dict[bytes, np.ndarray]:
     """The ids of the chunks whose reuse saves most bytes, by chunk key."""
     spark = docs.sparkSession
@@ -155,7 +160,7 @@ def encode_documents(docs: DataFrame, definition: str, id_col: str = "doc_id",
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe, ids_of = byte_bpe(shared.value), known.value
-        for batch in batches:
+        for batch in _small(batches):
             ids = []
             for data, places in chunks_of(batch.column(1)):
                 chunks = [data[a:b] for a, b in zip(places, places[1:])]
@@ -181,7 +186,7 @@ def decode_documents(encoded: DataFrame, definition: str) -> DataFrame:
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = byte_bpe(shared.value)
-        for batch in batches:
+        for batch in _small(batches):
             texts = [bpe.decode(ids.values.to_numpy()) for ids in batch.column(1)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array(texts, pa.string())],
