@@ -17,6 +17,7 @@ from closingbell.llm.line_dedup import drop_repeated_lines
 from closingbell.llm.near_dedup import near_duplicates
 from closingbell.llm.shared import read_documents, tokenizer_definition
 from closingbell.llm.source_mixing import WORD, mix_sources
+from closingbell.llm.span_dedup import drop_repeated_spans
 from closingbell.llm.token_counts import count_tokens
 from closingbell.sources.tables import read_table
 
@@ -58,6 +59,12 @@ def run_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
 
 
+def run_repeated_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Bytes removed from every document because an earlier place in the corpus holds them too."""
+    return drop_repeated_spans(read_documents(spark, root)).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def run_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """The class of near-duplicates of every document and whether the document stays."""
     return near_duplicates(read_documents(spark, root))

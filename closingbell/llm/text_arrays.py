@@ -21,7 +21,12 @@ def mixed(values: np.ndarray) -> np.ndarray:
 
 def utf8_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts of a string column and where each text starts; nulls are empty."""
-    texts = pc.fill_null(column, "").cast(pa.large_binary())
+    return byte_strings(column.cast(pa.large_binary()))
+
+
+def byte_strings(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The same for a binary column."""
+    texts = pc.fill_null(column, b"").cast(pa.large_binary())
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
     if not len(texts) or offsets[-1] == offsets[0]:
         return np.empty(0, np.uint8), np.zeros(len(texts) + 1, np.int64)
@@ -29,6 +34,15 @@ def utf8_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0]
 
 
+def window_hashes(data: np.ndarray, width: int) -> np.ndarray:
+    """A 64-bit hash of the ``width`` bytes from each place on; ``width`` is a power of two."""
+    hashes, base, covered = _BYTE[data], _BASE, 1
+    while covered < width:
+        hashes = hashes[:-covered] * np.uint64(base) + hashes[covered:]
+        base, covered = base * base % 2**64, covered * 2
+    return mixed(hashes)
+
+
 @dataclass
 class Words:
     """All words of a batch in order: hash, and the row of the batch they stand in."""
