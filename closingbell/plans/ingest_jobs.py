@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from closingbell.operators import ingest
-from closingbell.sources.tables import read_bars, read_exported_stats, read_spool_lines
+from closingbell.sources.tables import read_bars, read_exported_stats, read_spool_lines, read_stored_stats
 
 
 def run_parse_landing_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -42,3 +42,8 @@ def run_bar_corrections_merge(spark: SparkSession, root: str) -> DataFrame:
 
 def run_stale_snapshots(spark: SparkSession, root: str) -> DataFrame:
     return ingest.stale_snapshots(read_exported_stats(spark, root), planned_new_bars(spark, root))
+
+
+def run_stale_snapshots_all_dates(spark: SparkSession, root: str) -> DataFrame:
+    """Every stored snapshot, exported or not, that the new bars would change."""
+    return ingest.stale_snapshots(read_stored_stats(spark, root), planned_new_bars(spark, root))

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from closingbell.operators import monthly
+from closingbell.operators.periods import period_bars
 from closingbell.plans.defaults import busiest_exchange_and_day, latest_month
 from closingbell.sources.tables import read_bars
 
@@ -69,3 +70,8 @@ def run_month_price_change_history(spark: SparkSession, root: str) -> DataFrame:
 
 def run_monthly_rankings_history(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     return monthly.monthly_reports(monthly.month_bars(read_bars(spark, root)), k)
+
+
+def run_period_bars(spark: SparkSession, root: str, xchange: str | None = None) -> DataFrame:
+    """Weekly, monthly and yearly bars of every symbol."""
+    return period_bars(read_bars(spark, root), xchange)

@@ -14,12 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closingbell.functions.text import statistics_text_lines
-from closingbell.operators import daily, history, monthly, reconcile, requests
+from closingbell.operators import daily, history, monthly, reconcile, requests, versions
 from closingbell.plans.defaults import busiest_exchange_and_day, latest_month, latest_trading_day
 from closingbell.plans.listing_jobs import run_distinct_run_requests
 from closingbell.session import new_run_folder
 from closingbell.sinks import catalog, reports, statistics_store
-from closingbell.sources.tables import read_bars, read_exported_stats
+from closingbell.sources.tables import read_bars, read_exported_stats, read_stored_stats
 
 
 def fresh_database(spark: SparkSession, label: str) -> tuple[str, str]:
@@ -139,3 +139,8 @@ def run_requested_monthly_reports(spark: SparkSession, root: str, k: int = 10) -
 def run_export_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Compare the export table with snapshots recomputed from the bars."""
     return reconcile.export_reconciliation(read_exported_stats(spark, root), read_bars(spark, root))
+
+
+def run_snapshot_diff(spark: SparkSession, root: str, xchange=None, day=None) -> DataFrame:
+    """What each stored version of a snapshot changed against the one before."""
+    return versions.snapshot_diff(read_stored_stats(spark, root), xchange, day)

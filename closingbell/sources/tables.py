@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from closingbell.schemas import BAR_COLUMNS
 
-TABLES = ("bars", "spool_lines", "symbol_lists", "run_requests", "exported_stats")
+TABLES = ("bars", "spool_lines", "symbol_lists", "run_requests", "exported_stats", "stored_stats")
 
 
 def table_path(root: str, name: str) -> str:
@@ -42,3 +42,8 @@ def read_run_requests(spark: SparkSession, root: str) -> DataFrame:
 
 def read_exported_stats(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "exported_stats")
+
+
+def read_stored_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Statistics snapshots with every stored version."""
+    return read_table(spark, root, "stored_stats")
