@@ -21,6 +21,8 @@ def _month_bars(spark: SparkSession, root: str, xchange: str | None, month: str
         xchange, busiest_day = busiest_exchange_and_day(bars)
         month = month or (busiest_day.strftime("%Y-%m") if busiest_day else None)
     month = month or latest_month(bars, xchange)
+    if month is None:  # no traded bar, so no latest month to report on
+        bars = bars.where("false")
     return monthly.month_bars(bars, xchange, month)
 
 

@@ -88,6 +88,8 @@ def _report_args(spark, root, xchange, month):
         xchange, busiest_day = busiest_exchange_and_day(bars)
         month = month or (busiest_day.strftime("%Y-%m") if busiest_day else None)
     month = month or latest_month(bars, xchange)
+    if month is None:  # no traded bar, so no latest month to report on
+        bars = bars.where("false")
     return bars, xchange, month
 
 
@@ -97,7 +99,7 @@ def run_monthly_reports(spark: SparkSession, root: str, xchange=None, month=None
     bars, xchange, month = _report_args(spark, root, xchange, month)
     result = monthly.monthly_reports(monthly.month_bars(bars, xchange, month), k)
     folder = new_run_folder(spark, "monthly-reports")
-    reports.write_report_folders(result, folder)
+    reports.write_report_folders(result, folder, [(xchange, month)])
     return result
 
 
@@ -107,7 +109,7 @@ def run_write_monthly_report_csv(spark: SparkSession, root: str, xchange=None, m
     bars, xchange, month = _report_args(spark, root, xchange, month)
     result = monthly.monthly_reports(monthly.month_bars(bars, xchange, month), k)
     folder = new_run_folder(spark, "report-csv")
-    reports.write_report_folders(result, folder)
+    reports.write_report_folders(result, folder, [(xchange, month)])
     return reports.read_report_folders(spark, folder).select("report", "rank", "line")
 
 

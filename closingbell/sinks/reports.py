@@ -6,12 +6,15 @@ date, open, close and gain (day report). Decimals print plainly with two
 places, dates as ``yyyy-MM-dd``, NULL as an empty field; nothing is quoted.
 
 All reports are written by one job: rows are clustered by folder and sorted
-by rank inside each task, so every folder gets one file in rank order, and a
-rerun replaces exactly the folders it writes (dynamic partition overwrite).
+by rank inside each task, so every folder gets one file in rank order. A rerun
+replaces the folders it has rows for (dynamic partition overwrite) and empties
+those of the exchange months it was run for but has no rows for any more.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -39,14 +42,28 @@ def report_records(reports: DataFrame) -> DataFrame:
     return reports.select("report", "xchange", "month", "rank", line.alias("line"))
 
 
-def write_report_folders(reports: DataFrame, root: str) -> None:
-    """Write every report as ``root/xchange=X/month=M/report=R`` text in rank order."""
+def write_report_folders(reports: DataFrame, root: str, months: Iterable[tuple[str, str]] = ()) -> None:
+    """Write every report as ``root/xchange=X/month=M/report=R`` text in rank order.
+
+    ``months`` names the (exchange, month) pairs that the run covers: reports of
+    theirs that are stored but have no rows now end up empty.
+    """
     records = report_records(reports)
     (records.repartition("xchange", "month", "report")
      .sortWithinPartitions("xchange", "month", "report", "rank")
      .select("line", "xchange", "month", "report")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("xchange", "month", "report").text(root))
+    if not (months := set(months)):
+        return
+    spark = reports.sparkSession
+    folder = ["xchange", "month", "report"]
+    # At most five folders for each pair.
+    covered = spark.createDataFrame(list(months), "xchange string, month string")
+    stored = read_report_folders(spark, root).select(*folder).distinct().join(covered, ["xchange", "month"])
+    for old in stored.join(records.select(*folder).distinct(), folder, "left_anti").collect():
+        (records.where("false").select("line").coalesce(1).write.mode("overwrite")
+         .text(f"{root}/xchange={old.xchange}/month={old.month}/report={old.report}"))
 
 
 def read_report_folders(spark: SparkSession, root: str) -> DataFrame:
