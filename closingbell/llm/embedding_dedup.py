@@ -1,11 +1,11 @@
-"""Links between embeddings of high cosine, found through a product-quantised index.
-
-Unit vectors lie in coarse lists around k-means centres; what is left after the
-centre is stored as one small code per subspace. A search reads the nearest
-lists, without those whose radius shows that they hold no close vector. Inside
-a list, distances are sums of table look-ups, and a vector is left out only if
-its own coding error cannot explain the distance. The rest is decided by exact
-cosine: no link is false, and links are missed only across distant lists.
+"""All links between embeddings of high cosine.
+
+Unit vectors lie in lists around k-means centres, and the lists lie side by side
+in blocks. A vector is compared with a block only if one of its lists can hold a
+close vector: none lies farther out than the list's radius plus the largest
+distance of a link, nor farther across the plane halfway between two centres.
+Two blocks meet in one task, which decides each pair by its cosine. So no link
+is missed, and a vector is sent once per block, not once per list.
 """
 
 from __future__ import annotations
@@ -19,13 +19,14 @@ from pyspark.sql import functions as F
 
 from closingbell.llm.components import connected_components
 from closingbell.llm.shared import stored
+from closingbell.llm.text_arrays import mixed
 
-SAMPLE = 16_384        # vectors that the centres and codes are fitted on, at most
+SAMPLE = 16_384           # vectors that the centres are fitted on, at most
 MOST_LISTS = 1_024
-SUBSPACES, CODES = 8, 64
-PROBES = 8             # nearest lists that a vector is searched in
-BLOCK = 8_192          # vectors of a list compared in one go
-SLACK = 1e-6           # for rounding; links themselves are decided by exact cosine
+LEAST_BLOCKS = 8          # so that small tables keep several tasks busy
+BLOCK_VALUES = 1 << 22    # components of all vectors of a block, about
+COMPARED = 1 << 22        # pairs compared in one go
+SLACK = 1e-6              # for rounding of distances; links are decided by cosine
 
 
 def _k_means(points: np.ndarray, k: int, rounds: int = 8) -> np.ndarray:
@@ -43,35 +44,6 @@ def _squared_distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.maximum((a * a).sum(1)[:, None] + (b * b).sum(1) - 2 * a @ b.T, 0)
 
 
-class Quantiser:
-    """Coarse centres and one codebook per subspace of what is left."""
-
-    def __init__(self, sample: np.ndarray, n_lists: int):
-        self.centres = _k_means(sample, n_lists)
-        rest = sample - self.centres[_squared_distances(sample, self.centres).argmin(axis=1)]
-        self.parts = [p for p in np.array_split(np.arange(sample.shape[1]), SUBSPACES) if len(p)]
-        self.codebooks = [_k_means(rest[:, part], CODES) for part in self.parts]
-
-    def encode(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """List, distance from its centre, codes and coding error of each vector."""
-        away = _squared_distances(vectors, self.centres)
-        lists = away.argmin(axis=1)
-        rest = vectors - self.centres[lists]
-        codes = np.stack([_squared_distances(rest[:, part], book).argmin(axis=1)
-                          for part, book in zip(self.parts, self.codebooks)], axis=1).astype(np.uint8)
-        left = [rest[:, part] - book[codes[:, i]]
-                for i, (part, book) in enumerate(zip(self.parts, self.codebooks))]
-        error = np.sqrt(sum((x * x).sum(axis=1) for x in left))
-        return lists, np.sqrt(away[np.arange(len(vectors)), lists]), codes, error
-
-    def approximate(self, queries: np.ndarray, at: int, codes: np.ndarray) -> np.ndarray:
-        """Distances of queries to coded vectors of a list, as sums of table look-ups."""
-        rest, total = queries - self.centres[at], np.zeros((len(queries), len(codes)))
-        for i, (part, book) in enumerate(zip(self.parts, self.codebooks)):
-            total += _squared_distances(rest[:, part], book)[:, codes[:, i]]
-        return np.sqrt(total)
-
-
 def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     values = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
     return np.asarray(values.flatten()).reshape(len(column), -1) if len(column) else np.empty((0, 1))
@@ -91,6 +63,17 @@ def _unit_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             [pa.array(ids, pa.int64()), pa.array(units, pa.list_(pa.float64()))], ["vec_id", "vector"])
 
 
+def _join(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
+    """Gives all that the pairs (a, b) connect the same, smallest root."""
+    while len(a):
+        low, high = np.minimum(root[a], root[b]), np.maximum(root[a], root[b])
+        apart = low < high
+        a, b = a[apart], b[apart]
+        np.minimum.at(root, high[apart], low[apart])
+        while (root[root] != root).any():
+            root[:] = root[root]
+
+
 def embedding_links(vectors: DataFrame, min_cosine: float = 0.9, id_col: str = "vec_id",
                     vector_col: str = "embedding") -> DataFrame:
     """One row per row of ``vectors``: ``vec_id``, ``n_links``, ``component_id``, ``kept``.
@@ -113,76 +96,72 @@ def embedding_links(vectors: DataFrame, min_cosine: float = 0.9, id_col: str = "
                              F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
     same_size = distinct.where(F.size("vector") == size["size"])
     sample = same_size.orderBy(F.xxhash64("first_id")).limit(SAMPLE).select("vector").toArrow()
-    n_lists = int(np.clip(np.sqrt(size["count"]), 1, MOST_LISTS))
-    quantiser = spark.sparkContext.broadcast(Quantiser(_matrix(sample.column("vector")), n_lists))
-    reach = np.sqrt(2 - 2 * min_cosine) + SLACK
+    centres = _k_means(_matrix(sample.column("vector")), int(np.clip(np.sqrt(size["count"]), 1, MOST_LISTS)))
+    if len(centres) > 1:  # neighbouring lists get neighbouring numbers, along the widest direction
+        centres = centres[np.argsort(centres @ np.linalg.svd(centres - centres.mean(axis=0), full_matrices=False)[2][0])]
+    shared = spark.sparkContext.broadcast(centres)
+    reach = np.sqrt(max(0.0, 2 - 2 * min_cosine)) + SLACK
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                lists, away, codes, error = quantiser.value.encode(_matrix(batch.column("vector")))
+                away = _squared_distances(_matrix(batch.column("vector")), shared.value)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(lists, pa.int32()), pa.array(away), pa.array([c.tobytes() for c in codes], pa.binary()),
-                     pa.array(error), *batch.select(["first_id", "n", "vector"]).columns],
-                    ["list", "away", "codes", "error", "first_id", "n", "vector"])
+                    [pa.array(away.argmin(axis=1), pa.int32()), pa.array(np.sqrt(away.min(axis=1))), *batch.columns],
+                    ["list", "away", *batch.schema.names])
 
     indexed = stored(same_size.select("first_id", "n", "vector").mapInArrow(
-        index, "list int, away double, codes binary, error double, first_id long, n long, vector array<double>"),
-        "vector-index")
+        index, "list int, away double, first_id long, n long, vector array<double>"), "vector-index")
     # One row per list: at most MOST_LISTS.
-    lists = {r["list"]: (r.radius, -(-r["count"] // BLOCK)) for r in
-             indexed.groupBy("list").agg(F.max("away").alias("radius"), F.count("*").cast("int").alias("count")).collect()}
-
-    def probes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each vector once for every block of every list that can hold a link."""
-        centres, used = quantiser.value.centres, np.array(sorted(lists))
-        radius = np.array([lists[k][0] for k in used])
+    radius, counts = np.full(len(centres), -np.inf), np.zeros(len(centres), np.int64)
+    for r in indexed.groupBy("list").agg(F.max("away").alias("radius"), F.count("*").alias("n")).collect():
+        radius[r.list], counts[r.list] = r.radius, r.n
+    # The lists stand in a row that is cut into blocks; a long list spans several.
+    block_size = max(1, min(-(-size["count"] // LEAST_BLOCKS), BLOCK_VALUES // size["size"]))
+    starts = np.cumsum(counts) - counts
+    blocks = np.arange((size["count"] - 1) // block_size + 1)
+    holds = ((starts // block_size)[:, None] <= blocks) & (blocks <= ((starts + counts - 1) // block_size)[:, None])
+    holds = (holds & (counts > 0)[:, None]).astype(np.float32)
+
+    def meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each vector once for every block that can hold a link, under the numbers of both blocks."""
+        between = np.sqrt(_squared_distances(shared.value, shared.value))
         for batch in (b.slice(i, 512) for b in batches for i in range(0, b.num_rows, 512)):
-            away = np.sqrt(_squared_distances(_matrix(batch.column("vector")), centres))
-            farthest = np.sort(away[:, used], axis=1)[:, min(PROBES, len(used)) - 1]
-            near = (away[:, used] <= radius + reach) & (away[:, used] <= farthest[:, None])
-            rows, found = np.nonzero(near)
-            blocks = np.array([lists[k][1] for k in used])[found]
-            rows, found = np.repeat(rows, blocks), np.repeat(used[found], blocks)
-            block = np.arange(len(rows)) - np.repeat(np.cumsum(blocks) - blocks, blocks)
-            taken = batch.take(pa.array(rows))
+            lists, ids = batch.column("list").to_numpy(), batch.column("first_id").to_numpy()
+            own = (starts[lists] + (mixed(ids.astype(np.uint64)) % counts[lists].astype(np.uint64)).astype(np.int64)) // block_size
+            away = _squared_distances(_matrix(batch.column("vector")), shared.value)
+            across = away - away[np.arange(len(lists)), lists][:, None]
+            near = (np.sqrt(away) <= radius + reach) & (across <= 2 * reach * between[lists] + SLACK)
+            rows, met = np.nonzero(near.astype(np.float32) @ holds)
+            taken, own = batch.select(["first_id", "n", "vector"]).take(pa.array(rows)), own[rows]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(found, pa.int32()), pa.array(block, pa.int32()), taken.column("first_id"),
-                 taken.column("vector")], ["list", "block", "first_id", "vector"])
-
-    def search(key: tuple, queries: pa.Table, members: pa.Table) -> pa.Table:
-        ids, others = (t.column("first_id").to_numpy() for t in (queries, members))
-        found = {"first_id": [], "n": [], "lower": []}
-        if len(ids) and len(others):
-            vectors, codes = _matrix(members.column("vector")), np.frombuffer(
-                b"".join(members.column("codes").to_pylist()), np.uint8).reshape(len(others), -1)
-            counts, limit = members.column("n").to_numpy(), members.column("error").to_numpy() + reach
-            for start in range(0, len(ids), 256):
-                part = _matrix(queries.column("vector").slice(start, 256))
-                a, b = np.nonzero(quantiser.value.approximate(part, key[0].as_py(), codes) <= limit)
-                exact = np.einsum("ij,ij->i", part[a], vectors[b]) >= min_cosine
-                a, b = a[exact], b[exact]
-                for row in np.unique(a):
-                    linked = b[a == row]
-                    linked = linked[others[linked] != ids[start + row]]
-                    found["first_id"].append(ids[start + row])
-                    found["n"].append(counts[linked].sum())
-                    found["lower"].append(others[linked][others[linked] < ids[start + row]])
-        return pa.table({"first_id": pa.array(found["first_id"], pa.int64()), "n": pa.array(found["n"], pa.int64()),
-                         "lower": pa.array(found["lower"], pa.list_(pa.int64()))})
-
-    n_blocks = F.create_map(*[F.lit(x) for k, (_, n) in lists.items() for x in (k, n)])[F.col("list")]
-    # Queries are dealt into as many parts as the list has blocks, so that no group outgrows a task.
-    asked = (indexed.select("first_id", "vector").mapInArrow(
-        probes, "list int, block int, first_id long, vector array<double>")
-        .withColumn("part", F.pmod(F.xxhash64("first_id"), n_blocks).cast("int")))
-    blocks = (indexed.withColumn("block", F.pmod(F.xxhash64("first_id"), n_blocks).cast("int"))
-              .withColumn("part", F.explode(F.sequence(F.lit(0), n_blocks - 1))))
-    keys = ["list", "block", "part"]
-    links = stored(asked.groupBy(*keys).cogroup(blocks.groupBy(*keys))
-                   .applyInArrow(search, "first_id long, n long, lower array<long>"), "vector-links")
+                [pa.array(np.minimum(own, met), pa.int32()), pa.array(np.maximum(own, met), pa.int32()),
+                 pa.array(own, pa.int32()), *taken.columns], ["low", "high", "own", "first_id", "n", "vector"])
+
+    def compare(key: tuple, met: pa.Table) -> pa.Table:
+        """Every linked vector with its number of links here and one vector that they lead to."""
+        own, ids, copies = (met.column(name).to_numpy() for name in ("own", "first_id", "n"))
+        low, high = (np.flatnonzero(own == block.as_py()) for block in key)
+        vectors = _matrix(met.column("vector"))
+        others, n_links, root = vectors[high].T, np.zeros(len(ids)), np.arange(len(ids))
+        step = max(1, COMPARED // max(1, len(high)))
+        for part in (low[i:i + step] for i in range(0, len(low), step)):
+            a, b = np.nonzero(vectors[part] @ others >= min_cosine)
+            a, b = part[a], high[b]
+            if key[0] == key[1]:
+                a, b = a[a < b], b[a < b]
+            # A pair is met once and counts at both ends.
+            n_links += np.bincount(a, copies[b], len(ids)) + np.bincount(b, copies[a], len(ids))
+            _join(root, a, b)
+        linked = n_links > 0
+        return pa.table({"first_id": ids[linked], "n": n_links[linked].astype(np.int64), "other": ids[root[linked]]})
+
+    links = stored(
+        indexed.select("list", "first_id", "n", "vector").mapInArrow(
+            meetings, "low int, high int, own int, first_id long, n long, vector array<double>")
+        .groupBy("low", "high").applyInArrow(compare, "first_id long, n long, other long"), "vector-links")
     linked = links.groupBy("first_id").agg(F.sum("n").alias("n_others"))
-    classes = connected_components(links.select("first_id", F.explode("lower").alias("other")))
+    classes = connected_components(links.select("first_id", "other"))
     groups = stored(
         distinct.join(linked, "first_id", "left")
         .join(classes, F.col("first_id") == F.col("node"), "left")
