@@ -142,9 +142,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     Texts without words are near-duplicates of nothing. Ids must be unique. Other
     columns of ``docs`` are ignored, whatever their names.
 
-    Within a band, documents are compared with one leader. Those that differ from
-    it are compared with the next four, then sixteen, until none is left or all are
-    linked through others. So a group of near-duplicates costs its size, not its square.
+    Within a band, all documents are compared with one leader. From then on those
+    outside the band's largest class are compared with the next four documents, then
+    sixteen, until they have joined that class or met every document of another one.
+    So a group of near-duplicates costs its size, not its square.
     """
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     signatures = stored(docs.mapInArrow(
@@ -155,35 +156,49 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                    .agg(F.min("doc_id").alias("first_id")), "equal-texts")
     firsts = signatures.join(equal.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
     members = firsts.select("doc_id", "n_cells", F.explode("bands").alias("band"))
-    shared_bands = stored(members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1"), "shared-bands")
-    members = stored(members.join(shared_bands, "band", "left_semi"), "band-members")
+    shared_bands = stored(members.groupBy("band").agg(F.count("*").alias("n"), F.min("doc_id").alias("main"))
+                          .where("n > 1").drop("n"), "shared-bands")
+    members = stored(members.join(shared_bands, "band"), "band-members")
     cells = stored(docs.join(stored(members.select("doc_id").distinct(), "candidates"), "doc_id", "left_semi")
                    .mapInArrow(_cell_rows, "doc_id long, cells array<long>"), "candidate-shingles")
     links = [signatures.where("n_cells > 0").join(equal, ["content", "content2"])
              .select("doc_id", F.col("first_id").alias("leader"))]
-    n_leaders = 1
-    members = members.withColumn("class_id", F.col("doc_id"))
+    compared, n_leaders = [], 1
+    # ``main`` is the class that a band's other documents are held against; ``led`` marks past leaders.
+    members = members.withColumn("class_id", F.col("doc_id")).withColumn("led", F.lit(False))
     while not members.isEmpty():
         first = F.row_number().over(Window.partitionBy("band").orderBy("doc_id"))
-        leaders = stored(members.withColumn("place", first).where(F.col("place") <= n_leaders)
+        leaders = stored(members.where("not led").withColumn("place", first).where(F.col("place") <= n_leaders)
                          .select("band", F.col("doc_id").alias("leader"), F.col("n_cells").alias("leader_cells"),
                                  F.col("class_id").alias("leader_class")), "band-leaders")
         close_in_size = (F.least("n_cells", "leader_cells") >= SIMILARITY * F.greatest("n_cells", "leader_cells"))
-        compared = stored(members.join(leaders, "band").where(F.col("doc_id") > F.col("leader"))
-                          .where(close_in_size & (F.col("class_id") != F.col("leader_class"))).select("band", "doc_id", "leader"), "compared")
-        linked = stored(_confirmed(compared.select("doc_id", "leader").distinct(), cells), "near-links")
-        links.append(linked)
-        settled = (compared.join(linked, ["doc_id", "leader"]).select("band", "doc_id")
-                   .unionByName(leaders.select("band", F.col("leader").alias("doc_id"))).distinct())
+        pairs = (members.where("class_id != main").join(leaders, "band")
+                 .where(close_in_size & (F.col("class_id") != F.col("leader_class")))
+                 .select(F.greatest("doc_id", "leader").alias("doc_id"), F.least("doc_id", "leader").alias("leader"))
+                 .distinct())
+        if compared:  # in another band
+            pairs = pairs.join(_together(compared), ["doc_id", "leader"], "left_anti")
+        compared.append(stored(pairs, "compared"))
+        links.append(stored(_confirmed(compared[-1], cells), "near-links"))
         # Documents that links have already joined need no comparison with one another.
-        classes = connected_components(_together(links[1:]))
-        rest = stored(
-            members.drop("class_id").join(settled, ["band", "doc_id"], "left_anti")
-            .join(classes, F.col("doc_id") == F.col("node"), "left")
-            .select("band", "doc_id", "n_cells", F.coalesce("component", "doc_id").alias("class_id")), "band-rest")
-        apart = rest.groupBy("band").agg(F.min("class_id").alias("low"), F.max("class_id").alias("high"))
-        members = stored(rest.join(stored(apart.where("low < high"), "open-bands"), "band", "left_semi"),
-                         "band-members")
+        classes = stored(connected_components(_together(links[1:])), "near-classes")
+        now = {c: classes.select(F.col("node").alias(c), F.col("component").alias(f"new_{c}")) for c in ("class_id", "main")}
+        members = stored(
+            members.join(leaders.select("band", F.col("leader").alias("doc_id"), F.lit(True).alias("leads")),
+                         ["band", "doc_id"], "left")
+            .join(now["class_id"], "class_id", "left").join(now["main"], "main", "left")
+            .select("band", "doc_id", "n_cells", F.coalesce("new_main", "main").alias("main"),
+                    F.coalesce("new_class_id", "class_id").alias("class_id"),
+                    (F.col("led") | F.col("leads").isNotNull()).alias("led")), "band-classes")
+        if n_leaders == 1:  # all have met the only leader, so another class can still take its place
+            largest = (members.groupBy("band", "class_id").agg(F.count("*").alias("n")).groupBy("band")
+                       .agg(F.max_by("class_id", F.struct("n", "class_id")).alias("main")))
+            members = members.drop("main").join(stored(largest, "largest-classes"), "band")
+        still_open = (members.groupBy("band")
+                      .agg(F.bool_or(F.col("class_id") != F.col("main")).alias("apart"), F.bool_and("led").alias("over"))
+                      .where("apart and not over").select("band"))
+        members = stored(members.where("class_id != main or not led")
+                         .join(stored(still_open, "open-bands"), "band", "left_semi"), "band-members")
         n_leaders *= 4
     classes = connected_components(_together(links))
     return (docs.select("doc_id").join(classes, F.col("doc_id") == F.col("node"), "left")

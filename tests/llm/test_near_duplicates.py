@@ -85,6 +85,18 @@ def test_odd_texts(spark):
     assert near_duplicates(df.where("false")).count() == 0
 
 
+def test_links_through_documents_that_are_linked_already(spark):
+    # Made up for the test: copies of one text with four words changed, which are alike only through that text.
+    words = [f"word{i}" for i in range(200)]
+    texts = {30: " ".join(words), 99: " ".join(reversed(words))}
+    for i in [*range(30), *range(31, 41)]:
+        texts[i] = " ".join(f"new{i}" if k % 50 == i + 4 else word for k, word in enumerate(words))
+    expected = classes_by_all_pairs(texts)
+    assert similarity(shingles(texts[0]), shingles(texts[40])) < 0.8 and set(expected.values()) == {0, 99}
+    got = near_duplicates(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.class_id for r in got} == expected
+
+
 def test_documents_against_all_pairs(spark):
     texts = {r.doc_id: r.text for r in read_documents(spark, data_root("sf0.01")).collect()}
     got = {r.doc_id: r.class_id for r in jobs.run_near_duplicates(spark, data_root("sf0.01")).collect()}
