@@ -15,13 +15,13 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from closingbell.llm.text_arrays import mixed
 
 UNKNOWN = "und"
-TRAINING_DOCS = 400      # labelled documents that the weights are fitted on, at most
+TRAINING_DOCS = 100      # distinct labelled texts of each language that the weights are fitted on, at most
 TRAINING_CHARS = 50_000  # longer documents are not used for fitting
 ROUNDS, RATE, DECAY = 40, 0.3, 1e-4
 SWITCH_WORDS = 40        # words of one language in a row when switches are taught
@@ -180,11 +180,17 @@ def fit(texts: list[str], langs: list[str]) -> LanguageModel:
 
 
 def learn_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang",
-                    max_docs: int = TRAINING_DOCS) -> LanguageModel:
-    """Fits the model on at most ``max_docs`` rows that have a text and a language."""
-    rows = (labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
-            .where(F.col("lang").isNotNull() & (F.length("text") <= TRAINING_CHARS))
-            .orderBy(F.xxhash64("text"), "text", "lang").limit(max_docs).collect())
+                    docs_per_lang: int = TRAINING_DOCS) -> LanguageModel:
+    """Fits the model on at most ``docs_per_lang`` distinct texts of every language."""
+    texts = (labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
+             .where(F.col("lang").isNotNull() & (F.length("text") <= TRAINING_CHARS))
+             .withColumn("hash", F.xxhash64("text")))
+    # Hashes are chosen first, so that the texts themselves need no shuffle.
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("hash"))
+    chosen = (texts.select("lang", "hash").distinct().withColumn("place", place)
+              .where(F.col("place") <= docs_per_lang).drop("place"))
+    rows = (texts.join(F.broadcast(chosen), ["lang", "hash"]).groupBy("lang", "hash")
+            .agg(F.min("text").alias("text")).orderBy("hash", "lang").collect())
     return fit([r.text for r in rows], [r.lang for r in rows])
 
 

@@ -65,3 +65,10 @@ def test_switches_and_odd_texts(spark, documents):
     none = df.where("false")
     assert identify_languages(none, model).count() == 0
     assert {r.lang_pred for r in identify_languages(df, learn_languages(none)).collect()} == {"und"}
+
+
+def test_rare_languages_are_learned_beside_many_copies(spark):
+    # Made up for the test: one text copied very often, many different ones, and a single text in another language.
+    rows = [("the same words again", "en")] * 3000 + [(f"some words of text {i}", "en") for i in range(3000)]
+    df = spark.createDataFrame([*rows, ("quelques mots de plus", "fr")], "text string, lang string")
+    assert learn_languages(df).langs == ["en", "fr"]
