@@ -200,10 +200,11 @@ def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc
 
     ``lang_pred`` is the language with the largest mean probability over all
     words, ``score`` that mean, and ``runs`` the stretches of neighbouring words
-    with one most likely language: ``lang`` and ``n_words``. A null text, one
-    without letters, and any text under a model without languages gives ``und``,
-    0 and no runs; ties go to the first language by name. Other columns of
-    ``docs`` are ignored, whatever their names.
+    with one most likely language: ``lang`` and ``n_words``. A null text and one
+    without letters give ``und``, 0 and no runs. Under a model without languages
+    other texts give ``und`` and 0 too, but their words are in runs of ``und``.
+    Ties go to the first language by name. Other columns of ``docs`` are ignored,
+    whatever their names.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -212,7 +213,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc
         for whole in batches:
             for batch in (whole.slice(i, SLICE) for i in range(0, whole.num_rows, SLICE)):
                 words, n = word_features(batch.column(1).to_pylist()), batch.num_rows
-                found = shared.value.probabilities(words) if len(names) > 1 else np.empty((0, 0))
+                found = shared.value.probabilities(words) if len(names) > 1 else np.zeros((len(words), 1))
                 row = words.row[:len(found)]
                 sums = np.array([np.bincount(row, p, n) for p in found.T]).reshape(-1, n)
                 counts = np.bincount(row, minlength=n)

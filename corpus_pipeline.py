@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from closingbell.llm.chunked_encoding import encode_documents
 from closingbell.llm.exact_dedup import exact_duplicates
-from closingbell.llm.language_labels import UNKNOWN, identify_languages, learn_languages
+from closingbell.llm.language_labels import identify_languages, learn_languages
 from closingbell.llm.near_dedup import near_duplicates
 from closingbell.llm.shared import read_documents, stored, tokenizer_definition
 from closingbell.llm.source_mixing import mix_sources
@@ -25,7 +25,7 @@ def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents without a letter: they are in no language."""
-    return _without(docs, identify_languages(docs, learn_languages(docs)).where(F.col("lang_pred") == UNKNOWN))
+    return _without(docs, identify_languages(docs, learn_languages(docs)).where(F.size("runs") == 0))
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

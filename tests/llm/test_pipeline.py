@@ -27,3 +27,10 @@ def test_stages(spark):
     assert sorted(kept["encoding"]) == sorted(kept["source mix"])
     texts, bpe = {r[0]: r[1] for r in rows}, byte_bpe(tokenizer_definition())
     assert all(bpe.encode(texts[r.doc_id]).tolist() == r.token_ids for r in docs.collect())
+
+
+def test_documents_without_labels_stay(spark):
+    # Made up for the test: no document has a language, and two have no letters.
+    docs = spark.createDataFrame([(1, "some words", None), (2, "12 %%", None), (3, None, None), (4, "others", None)],
+                                 "doc_id long, text string, lang string")
+    assert sorted(r.doc_id for r in corpus_pipeline.known_language(spark, docs, "").collect()) == [1, 4]
