@@ -39,6 +39,17 @@ def test_clusters(spark):
     assert sum(r.n_links for r in got) > 1000
 
 
+def test_links_count_at_both_ends(spark):
+    rng = np.random.default_rng(6)
+    one = rng.normal(size=(3000, 32))
+    other = one + 0.45 * rng.normal(size=one.shape)
+    rows = [(i, v.tolist()) for i, v in enumerate(np.stack([one, other], axis=1).reshape(6000, 32))]
+    got = {r.vec_id: r for r in embedding_links(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()}
+    pairs = [(got[i], got[i + 1]) for i in range(0, 6000, 2)]
+    assert all(a.n_links == b.n_links and (a.component_id == b.component_id) == (a.n_links > 0) for a, b in pairs)
+    assert sum(a.n_links for a, _ in pairs) > 300
+
+
 def test_odd_vectors(spark):
     # Made up for the test: copies, scaled copies, and vectors that have no direction.
     rows = [(1, None), (2, []), (3, [0.0, 0.0]), (4, [1.0, None]), (5, [float("nan"), 1.0]), (6, [float("inf"), 1.0]),
