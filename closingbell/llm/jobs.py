@@ -6,10 +6,11 @@ compared without storing the corpus again.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from closingbell.llm.chunked_encoding import decode_documents, encode_documents
+from closingbell.llm.clusters import cluster_vectors
 from closingbell.llm.embedding_dedup import embedding_links
 from closingbell.llm.exact_dedup import exact_duplicates
 from closingbell.llm.language_labels import identify_languages, learn_languages
@@ -86,3 +87,15 @@ def run_language_labels(spark: SparkSession, root: str) -> DataFrame:
     model = learn_languages(docs.where(~held_out()))
     return identify_languages(docs, model).select(
         "doc_id", held_out().alias("held_out"), "lang_pred", "score", "runs")
+
+
+def run_embedding_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """The cluster of every embedding, with how tight the clusters are."""
+    found = cluster_vectors(read_table(spark, root, "embeddings"))
+    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256)
+    summary = found.summary.select(
+        "cluster", F.col("inertia").alias("cluster_inertia"),
+        F.sum("inertia").over(Window.partitionBy()).alias("inertia"), digest.alias("centroid_sha256"))
+    # One row per cluster.
+    return found.members.join(F.broadcast(summary), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
