@@ -20,9 +20,12 @@ from closingbell.llm.shared import read_documents, tokenizer_definition
 from closingbell.llm.source_mixing import WORD, mix_sources
 from closingbell.llm.span_dedup import drop_repeated_spans
 from closingbell.llm.token_counts import count_tokens
+from closingbell.llm.token_files import read_tokens, token_index, write_token_files
+from closingbell.session import new_run_folder
 from closingbell.sources.tables import read_table
 
 CONTEXT_TOKENS = 1024
+END_ID = 1  # closes every document in token files
 
 
 def run_token_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -99,3 +102,12 @@ def run_embedding_clusters(spark: SparkSession, root: str) -> DataFrame:
     # One row per cluster.
     return found.members.join(F.broadcast(summary), "cluster").select(
         "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def run_token_files(spark: SparkSession, root: str) -> DataFrame:
+    """Writes the corpus as token files and reports every document as read back from them."""
+    folder = new_run_folder(spark, "token-files")
+    write_token_files(read_documents(spark, root), tokenizer_definition("word_bpe_49k.json"), folder, END_ID)
+    read = read_tokens(token_index(spark, folder), folder)
+    return read.select("doc_id", "start", F.expr("octet_length(ids) div 4").alias("n_tokens"),
+                       F.crc32("ids").alias("ids_crc32"))

@@ -25,8 +25,8 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def tokenizer_definition(path: str | None = None) -> str:
-    """The JSON text of a tokenizer file, by default ``byte_bpe_50k.json`` of ``TOKENIZER_DIR``."""
-    path = path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+def tokenizer_definition(name: str = "byte_bpe_50k.json", folder: str | None = None) -> str:
+    """The JSON text of a tokenizer file in ``folder``, by default that of ``TOKENIZER_DIR``."""
+    path = os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
     with open(path, encoding="utf-8") as file:
         return file.read()

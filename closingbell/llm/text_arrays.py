@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -34,6 +35,43 @@ def byte_strings(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0]
 
 
+def slices_by_bytes(batch: pa.RecordBatch, column: int, size: int) -> Iterator[pa.RecordBatch]:
+    """A batch in slices whose texts (or binaries) hold about ``size`` bytes; a longer text stands alone."""
+    lengths = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+    start, held = 0, 0
+    for row, length in enumerate(lengths):
+        if row > start and held + length > size:
+            yield batch.slice(start, row - start)
+            start, held = row, 0
+        held += length
+    if start < batch.num_rows:
+        yield batch.slice(start)
+
+
+@dataclass
+class Words:
+    """Texts cut before every space that follows a visible ASCII character.
+
+    ``distinct`` holds each different part once; text i consists of the parts
+    ``distinct[codes[firsts[i]:firsts[i + 1]]]``.
+    """
+
+    distinct: pa.Array
+    codes: np.ndarray
+    firsts: np.ndarray
+
+
+def spaced_words(column: pa.Array) -> Words:
+    data, offsets = utf8_bytes(column)
+    before, after = data[:-1], data[1:]
+    spaces = np.flatnonzero((after == 32) & (before > 32) & (before < 127)) + 1
+    starts = np.union1d(spaces, offsets[:-1][np.diff(offsets) > 0])
+    ends = pa.py_buffer(np.append(starts, len(data)).astype(np.int64))
+    parts = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, ends, pa.py_buffer(data.tobytes())])
+    coded = parts.dictionary_encode()
+    return Words(coded.dictionary, coded.indices.to_numpy(), np.searchsorted(starts, offsets))
+
+
 def window_hashes(data: np.ndarray, width: int) -> np.ndarray:
     """A 64-bit hash of the ``width`` bytes from each place on; ``width`` is a power of two."""
     hashes, base, covered = _BYTE[data], _BASE, 1
@@ -44,7 +82,7 @@ def window_hashes(data: np.ndarray, width: int) -> np.ndarray:
 
 
 @dataclass
-class Words:
+class WordHashes:
     """All words of a batch in order: hash, and the row of the batch they stand in."""
 
     hashes: np.ndarray
@@ -59,14 +97,14 @@ def hashes_between(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np
     return mixed((sums[ends] - sums[starts]) * back[starts])
 
 
-def words_of(column: pa.Array) -> Words:
+def words_of(column: pa.Array) -> WordHashes:
     """Lower-cased words between white space."""
     data, offsets = utf8_bytes(pc.utf8_lower(column))
     if not len(data):
-        return Words(np.empty(0, np.uint64), np.empty(0, np.int64))
+        return WordHashes(np.empty(0, np.uint64), np.empty(0, np.int64))
     solid = data > 32
     first = np.zeros(len(data) + 1, bool)
     first[offsets] = True
     starts = np.flatnonzero(solid & (first[:-1] | ~np.concatenate([[False], solid[:-1]])))
     ends = np.flatnonzero(solid & (first[1:] | ~np.concatenate([solid[1:], [False]]))) + 1
-    return Words(hashes_between(data, starts, ends), np.searchsorted(offsets, starts, "right") - 1)
+    return WordHashes(hashes_between(data, starts, ends), np.searchsorted(offsets, starts, "right") - 1)
