@@ -27,7 +27,7 @@ _LONG_RUN = re.compile(r"\S{1000}|\s{1000}")
 _SAFE_PLACE = re.compile(r"(?<=[!-~]) ")
 
 
-def _byte_of_letter() -> dict[str, int]:
+def byte_of_letter() -> dict[str, int]:
     """Byte-level BPE writes every byte as a printable letter: itself, or one from 256 on."""
     printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
     others = [b for b in range(256) if b not in printable]
@@ -37,7 +37,7 @@ def _byte_of_letter() -> dict[str, int]:
 class ByteBpe:
     def __init__(self, definition: str):
         spec = json.loads(definition)
-        letters = _byte_of_letter()
+        letters = byte_of_letter()
         special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         ranks = {bytes(letters[c] for c in token): number
                  for token, number in spec["model"]["vocab"].items() if token not in special}

@@ -16,9 +16,10 @@ from closingbell.llm.exact_dedup import exact_duplicates
 from closingbell.llm.language_labels import identify_languages, learn_languages
 from closingbell.llm.line_dedup import drop_repeated_lines
 from closingbell.llm.near_dedup import near_duplicates
-from closingbell.llm.shared import read_documents, tokenizer_definition
+from closingbell.llm.shared import read_documents, tokenizer_definition, tokenizer_model
 from closingbell.llm.source_mixing import WORD, mix_sources
 from closingbell.llm.span_dedup import drop_repeated_spans
+from closingbell.llm.token_alignment import align_tokens, with_link_counts
 from closingbell.llm.token_counts import count_tokens
 from closingbell.llm.token_files import read_tokens, token_index, write_token_files
 from closingbell.session import new_run_folder
@@ -111,3 +112,11 @@ def run_token_files(spark: SparkSession, root: str) -> DataFrame:
     read = read_tokens(token_index(spark, folder), folder)
     return read.select("doc_id", "start", F.expr("octet_length(ids) div 4").alias("n_tokens"),
                        F.crc32("ids").alias("ids_crc32"))
+
+
+def run_token_alignment(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of two tokenizers meet in every document, and how usual its links are."""
+    aligned = align_tokens(read_documents(spark, root), tokenizer_definition(), tokenizer_model())
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return with_link_counts(aligned).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", digest.alias("groups_sha256"))

@@ -30,3 +30,9 @@ def tokenizer_definition(name: str = "byte_bpe_50k.json", folder: str | None = N
     path = os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
     with open(path, encoding="utf-8") as file:
         return file.read()
+
+
+def tokenizer_model(name: str = "piece_bpe_32k.model", folder: str | None = None) -> bytes:
+    """The bytes of a sentencepiece model in ``folder``, by default that of ``TOKENIZER_DIR``."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as file:
+        return file.read()
