@@ -50,6 +50,10 @@ class ByteBpe:
         self._library = Tokenizer.from_str(definition)
         self._library.no_truncation()
         self._library.no_padding()
+        self._plain = Tokenizer.from_str(definition)
+        self._plain.encode_special_tokens = True
+        self._plain.no_truncation()
+        self._plain.no_padding()
         self._fast = tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks,
                                        special_tokens=special)
         size = 1 + max([*ranks.values(), *special.values()])
@@ -62,6 +66,12 @@ class ByteBpe:
             return np.array(self._library.encode(text, add_special_tokens=False).ids, np.uint32)
         return self._fast.encode_to_numpy(text, allowed_special="all")
 
+    def encode_plain(self, text: str) -> list[int]:
+        """The same with special strings as plain text."""
+        if _LONG_RUN.search(text):
+            return self._plain.encode(text, add_special_tokens=False).ids
+        return self._fast.encode_ordinary(text)
+
     def decode(self, ids: np.ndarray) -> str:
         return self._fast.decode_bytes(ids.tolist()).decode("utf-8", errors="replace")
 

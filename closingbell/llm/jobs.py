@@ -118,5 +118,5 @@ def run_token_alignment(spark: SparkSession, root: str) -> DataFrame:
     """How the tokens of two tokenizers meet in every document, and how usual its links are."""
     aligned = align_tokens(read_documents(spark, root), tokenizer_definition(), tokenizer_model())
     digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
-    return with_link_counts(aligned).select(
-        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", digest.alias("groups_sha256"))
+    return with_link_counts(aligned.withColumn("groups_sha256", digest).drop("groups")).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")

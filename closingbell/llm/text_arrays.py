@@ -63,11 +63,12 @@ class Words:
 
 def spaced_words(column: pa.Array) -> Words:
     data, offsets = utf8_bytes(column)
-    before, after = data[:-1], data[1:]
-    spaces = np.flatnonzero((after == 32) & (before > 32) & (before < 127)) + 1
-    starts = np.union1d(spaces, offsets[:-1][np.diff(offsets) > 0])
+    begins = np.zeros(len(data), bool)
+    begins[1:] = (data[1:] == 32) & (data[:-1] > 32) & (data[:-1] < 127)
+    begins[offsets[:-1][np.diff(offsets) > 0]] = True
+    starts = np.flatnonzero(begins)
     ends = pa.py_buffer(np.append(starts, len(data)).astype(np.int64))
-    parts = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, ends, pa.py_buffer(data.tobytes())])
+    parts = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, ends, pa.py_buffer(data)])
     coded = parts.dictionary_encode()
     return Words(coded.dictionary, coded.indices.to_numpy(), np.searchsorted(starts, offsets))
 

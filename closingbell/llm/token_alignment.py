@@ -11,9 +11,11 @@ different word of a batch is aligned once, however often it occurs.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -21,49 +23,46 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer
 
-from closingbell.llm.byte_bpe import byte_of_letter
+from closingbell.llm.byte_bpe import byte_bpe
 from closingbell.llm.shared import stored
 from closingbell.llm.text_arrays import slices_by_bytes, spaced_words
 
-TEXT_BYTES = 4 << 20   # text aligned at a time
-KNOWN_WORDS = 1 << 16  # aligned words that a task remembers
+TEXT_BYTES = 8 << 20   # text aligned at a time
+KNOWN_WORDS = 1 << 17  # aligned words that a worker remembers
 SPACE_MARK = "▁"  # how sentencepiece writes a space
 B_BITS = 32            # a pair of ids is one number: A's id, then B's in so many bits
 
 
-@dataclass
+@dataclass(slots=True)
 class AlignedWord:
     """``groups`` as ``a1,a2|b1;a3|b2,b3;`` and the linked pairs; no tokens if the bytes differ from the word's."""
 
     exact: bool
-    n_a: int = 0
-    n_b: int = 0
-    n_groups: int = 0
-    groups: str = ""
-    pairs: tuple[int, ...] = ()
+    n_a: int
+    n_b: int
+    n_groups: int
+    groups: str
+    pairs: array
 
 
-def _ends(tokens: list[bytes]) -> list[int]:
-    return np.cumsum([len(token) for token in tokens]).tolist()
+NOT_EXACT = AlignedWord(False, 0, 0, 0, "", array("q"))
 
 
-def common_slices(ends_a: list[int], ends_b: list[int]) -> Iterator[tuple[range, range]]:
-    """The token numbers of both sides between neighbouring common ends."""
-    number_a = {end: number for number, end in enumerate(ends_a, 1)}
-    number_b = {end: number for number, end in enumerate(ends_b, 1)}
+def common_slices(ends_a: list[int], ends_b: list[int]) -> Iterator[tuple[int, int, int, int]]:
+    """First and last token of both sides, as slice bounds, between neighbouring common ends."""
+    number_a = dict(zip(ends_a, range(1, len(ends_a) + 1)))
+    number_b = dict(zip(ends_b, range(1, len(ends_b) + 1)))
     a = b = 0
     for end in sorted(number_a.keys() & number_b.keys()):
-        yield range(a, number_a[end]), range(b, number_b[end])
-        a, b = number_a[end], number_b[end]
+        yield a, (a := number_a[end]), b, (b := number_b[end])
 
 
-def links(slice_a: range, slice_b: range, ends_a: list[int], ends_b: list[int]) -> Iterator[tuple[int, int]]:
-    """All pairs of token numbers whose bytes overlap; inside a slice no two tokens end together."""
-    a, b = slice_a.start, slice_b.start
-    while a < slice_a.stop and b < slice_b.stop:
-        yield a, b
+def linked(ids_a: list[int], ends_a: list[int], ids_b: list[int], ends_b: list[int]) -> Iterator[int]:
+    """The pairs of ids of one slice whose bytes overlap; only its last tokens end together."""
+    a = b = 0
+    while a < len(ids_a) and b < len(ids_b):
+        yield ids_a[a] << B_BITS | ids_b[b]
         if ends_a[a] < ends_b[b]:
             a += 1
         else:
@@ -72,35 +71,42 @@ def links(slice_a: range, slice_b: range, ends_a: list[int], ends_b: list[int])
 
 class Aligner:
     def __init__(self, definition: str, model: bytes):
-        self._a = Tokenizer.from_str(definition)
-        self._a.encode_special_tokens = True  # their strings in a text are plain text
-        self._a.no_truncation()
-        self._a.no_padding()
-        letters = byte_of_letter()
-        self._bytes_a = {number: bytes(letters.get(c, 0) for c in token) for token, number in self._a.get_vocab().items()}
+        self._a = byte_bpe(definition)
         self._b = SentencePieceProcessor(model_proto=model)
         self._bytes_b = [
             bytes([int(piece[3:5], 16)]) if self._b.is_byte(number) else piece.replace(SPACE_MARK, " ").encode()
             for number, piece in enumerate(map(self._b.id_to_piece, range(self._b.get_piece_size())))]
         if any(b" " in token.lstrip(b" ") for token in self._bytes_b):
             raise ValueError("the sentencepiece model has tokens that reach across words")
+        self._size_a, self._size_b = self._a.token_bytes.tolist(), [len(token) for token in self._bytes_b]
         self.aligned = lru_cache(KNOWN_WORDS)(self._aligned)
 
     def _aligned(self, word: bytes) -> AlignedWord:
         """Aligns a word with the space before it, which B adds by itself."""
         text = word.decode()
-        ids_a = self._a.encode(text, add_special_tokens=False).ids
+        ids_a = self._a.encode_plain(text)  # has every byte as a token, so it always gives back the text
         # B adds no space to an empty text, but a text that ends in a space has a token for it.
         ids_b = self._b.encode(text[1:]) or [self._b.piece_to_id(SPACE_MARK)]
-        tokens_a, tokens_b = [self._bytes_a[i] for i in ids_a], [self._bytes_b[i] for i in ids_b]
-        if b"".join(tokens_a) != word or b"".join(tokens_b) != word:
-            return AlignedWord(False)
-        ends_a, ends_b = _ends(tokens_a), _ends(tokens_b)
+        if b"".join([self._bytes_b[i] for i in ids_b]) != word:
+            return NOT_EXACT
+        ends_a = list(accumulate([self._size_a[i] for i in ids_a]))
+        ends_b = list(accumulate([self._size_b[i] for i in ids_b]))
         groups, pairs = [], []
-        for a, b in common_slices(ends_a, ends_b):
-            groups.append(f"{','.join(str(ids_a[i]) for i in a)}|{','.join(str(ids_b[i]) for i in b)};")
-            pairs += [ids_a[i] << B_BITS | ids_b[j] for i, j in links(a, b, ends_a, ends_b)]
-        return AlignedWord(True, len(ids_a), len(ids_b), len(groups), "".join(groups), tuple(pairs))
+        for a, next_a, b, next_b in common_slices(ends_a, ends_b):
+            if next_a - a == next_b - b == 1:
+                groups.append(f"{ids_a[a]}|{ids_b[b]};")
+                pairs.append(ids_a[a] << B_BITS | ids_b[b])
+            else:
+                one, other = ids_a[a:next_a], ids_b[b:next_b]
+                groups.append(f"{','.join(map(str, one))}|{','.join(map(str, other))};")
+                pairs += linked(one, ends_a[a:next_a], other, ends_b[b:next_b])
+        return AlignedWord(True, len(ids_a), len(ids_b), len(groups), "".join(groups), array("q", pairs))
+
+
+@lru_cache(maxsize=2)
+def aligner(definition: str, model: bytes) -> Aligner:
+    """The aligner of two tokenizers, built once per worker."""
+    return Aligner(definition, model)
 
 
 def _sums(values: np.ndarray, firsts: np.ndarray) -> np.ndarray:
@@ -108,9 +114,9 @@ def _sums(values: np.ndarray, firsts: np.ndarray) -> np.ndarray:
     return np.diff(np.concatenate([np.zeros(1, np.int64), np.cumsum(values)])[firsts])
 
 
-def _aligned_rows(aligner: Aligner, batch: pa.RecordBatch, first_row: int) -> pa.RecordBatch:
+def _aligned_rows(both: Aligner, batch: pa.RecordBatch, first_row: int) -> pa.RecordBatch:
     words = spaced_words(batch.column(1))
-    found = [aligner.aligned(word) for word in words.distinct.to_pylist()]
+    found = [both.aligned(word) for word in words.distinct.to_pylist()]
     codes, firsts, n = words.codes, words.firsts, batch.num_rows
     exact = _sums(np.array([not word.exact for word in found], np.int64)[codes], firsts) == 0
     counts = {name: np.where(exact, _sums(np.array([getattr(word, name) for word in found], np.int64)[codes], firsts), 0)
@@ -119,7 +125,7 @@ def _aligned_rows(aligner: Aligner, batch: pa.RecordBatch, first_row: int) -> pa
     written, places = texts.buffers()[2], np.frombuffer(texts.buffers()[1], np.int64)[firsts] if len(codes) else np.zeros(n + 1, int)
     groups = [str(memoryview(written)[a:b - 1], "ascii") if ok and b > a else "" for a, b, ok in zip(places, places[1:], exact)]
     # Every pair of a text once, with how often it occurs there.
-    names, codes_of_pairs = np.unique(np.array([p for word in found for p in word.pairs], np.int64), return_inverse=True)
+    names, codes_of_pairs = np.unique(np.frombuffer(b"".join([word.pairs for word in found]), np.int64), return_inverse=True)
     ends = np.cumsum([0, *(len(word.pairs) for word in found)])
     lengths = np.diff(ends)[codes]
     rows = np.repeat(np.arange(n), np.diff(firsts))
@@ -151,9 +157,9 @@ def align_tokens(docs: DataFrame, definition: str, model: bytes, id_col: str = "
     shared = context.broadcast((definition, model))  # two vocabulary files
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner, row = Aligner(*shared.value), TaskContext.get().partitionId() << 40
+        both, row = aligner(*shared.value), TaskContext.get().partitionId() << 40
         for part in (part for batch in batches for part in slices_by_bytes(batch, 1, TEXT_BYTES)):
-            yield _aligned_rows(aligner, part, row)
+            yield _aligned_rows(both, part, row)
             row += part.num_rows
 
     text = F.when(F.col(text_col) != "", F.concat(F.lit(" "), F.col(text_col)))
@@ -172,7 +178,7 @@ def pair_counts(aligned: DataFrame) -> DataFrame:
 
 
 def with_link_counts(aligned: DataFrame) -> DataFrame:
-    """Adds to the rows of ``align_tokens``, over their links: ``n_links``, ``n_best`` (links whose pair is
+    """The rows of ``align_tokens`` without ``pairs`` and ``times`` but with sums over their links: ``n_links``, ``n_best`` (links whose pair is
     ``best``, see ``pair_counts``) and ``count_sum`` (the counts of their pairs)."""
     counts = stored(pair_counts(aligned), "pair-counts")  # so that its size decides how it is joined
     held = aligned.select("row", F.inline(F.arrays_zip("pairs", "times"))).withColumnRenamed("pairs", "pair")
@@ -180,5 +186,5 @@ def with_link_counts(aligned: DataFrame) -> DataFrame:
         F.sum("times").alias("n_links"), F.sum(F.when(F.col("best"), F.col("times")).otherwise(0)).alias("n_best"),
         F.sum(F.col("times") * F.col("count")).alias("count_sum"))
     zero = F.lit(0).cast("long")
-    return aligned.join(sums, "row", "left").select(
-        *aligned.columns, *[F.coalesce(c, zero).alias(c) for c in ("n_links", "n_best", "count_sum")])
+    return aligned.drop("pairs", "times").join(sums, "row", "left").select(
+        *[c for c in aligned.columns if c not in ("pairs", "times")], *[F.coalesce(c, zero).alias(c) for c in ("n_links", "n_best", "count_sum")])

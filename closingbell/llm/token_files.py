@@ -25,14 +25,13 @@ from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from closingbell.llm.text_arrays import slices_by_bytes, spaced_words
+from closingbell.llm.word_bpe import word_bpe
 
 FILE_BYTES = 256 << 20   # packed bytes after which a task starts another file
-TEXT_BYTES = 4 << 20     # text encoded at a time
+TEXT_BYTES = 8 << 20     # text encoded at a time
 READ_BYTES = 8 << 20     # packed bytes read at a time
-KNOWN_WORDS = 1 << 17    # words whose ids a task remembers
 NO_ID = np.iinfo(np.int64).min  # stands for a null document id
 
 # Numbers of the seekable zstandard format.
@@ -92,7 +91,7 @@ def write_token_files(docs: DataFrame, definition: str, folder: str, end_id: int
                       id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Encodes every row of ``docs`` into files under ``folder``, in the order of document ids.
 
-    ``definition`` is the JSON text of a tokenizer that drops or splits at spaces;
+    ``definition`` is the JSON text of a BPE tokenizer with word ends;
     ``end_id`` is added to every document. A null or empty text has no other ids.
     Rows without an id come first; rows that repeat an id are all written, side by
     side. Other columns of ``docs`` are ignored, whatever their names. Returns
@@ -103,21 +102,13 @@ def write_token_files(docs: DataFrame, definition: str, folder: str, end_id: int
     end = np.array([] if end_id is None else [end_id], np.uint32)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = Tokenizer.from_str(shared.value)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
+        tokenizer = word_bpe(shared.value)
         system, root = FileSystem.from_uri(folder)
         system.create_dir(root)
-        known, done, file = {}, [], None
+        done, file = [], None
         for part in (part for batch in batches for part in slices_by_bytes(batch, 1, TEXT_BYTES)):
             words = spaced_words(part.column(1))
-            if len(known) > KNOWN_WORDS:
-                known.clear()
-            ids = []
-            for word in words.distinct.to_pylist():
-                if word not in known:
-                    known[word] = tokenizer.encode(word.decode(), add_special_tokens=False).ids
-                ids.append(known[word])
+            ids = [tokenizer.word(word) for word in words.distinct.to_pylist()]
             tokens = pa.array(ids, pa.large_list(pa.uint32())).take(pa.array(words.codes))
             values, places = tokens.flatten().to_numpy(), np.asarray(tokens.offsets)[words.firsts]
             for row, doc_id in enumerate(part.column(0).to_pylist()):
