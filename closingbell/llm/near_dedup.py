@@ -22,13 +22,14 @@ from pyspark.sql import functions as F
 
 from closingbell.llm.components import connected_components
 from closingbell.llm.shared import stored
-from closingbell.llm.text_arrays import mixed, words_of
+from closingbell.llm.text_arrays import mixed, slices_by_bytes, words_of
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, BAND_WIDTH = 16, 5  # a pair at 0.8 shares a band with probability 0.998
 COORDINATES = BANDS * BAND_WIDTH
 DARTS = COORDINATES * (log(COORDINATES) + 4)  # rarely leaves a coordinate without a dart
+TEXT_BYTES = 2 << 20  # text hashed at a time, which takes some 40 times as much memory
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _NONE = np.uint64(2**64 - 1)
 
@@ -97,7 +98,7 @@ def _signed(values: np.ndarray) -> pa.Array:
 
 def _signature_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for whole in batches:
-        for batch in (whole.slice(i, 2_000) for i in range(0, whole.num_rows, 2_000)):
+        for batch in slices_by_bytes(whole, 1, TEXT_BYTES):
             n = batch.num_rows
             cells, rows = weight_cells(batch.column(1))
             bands = band_keys(dart_signatures(cells, rows, n))
@@ -113,7 +114,7 @@ def _signature_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 def _cell_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for whole in batches:
-        for batch in (whole.slice(i, 2_000) for i in range(0, whole.num_rows, 2_000)):
+        for batch in slices_by_bytes(whole, 1, TEXT_BYTES):
             cells, rows = weight_cells(batch.column(1))
             offsets = np.searchsorted(rows, np.arange(batch.num_rows + 1)).astype(np.int32)
             yield pa.RecordBatch.from_arrays(

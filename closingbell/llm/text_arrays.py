@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+SEGMENT = 1 << 20  # bytes of a text hashed at a time
 _BYTE = np.random.default_rng(11).integers(1, 2**63, 256, dtype=np.uint64)
 _BASE, _INVERSE = 0x9E3779B97F4A7C15, pow(0x9E3779B97F4A7C15, -1, 2**64)
 
@@ -108,4 +109,8 @@ def words_of(column: pa.Array) -> WordHashes:
     first[offsets] = True
     starts = np.flatnonzero(solid & (first[:-1] | ~np.concatenate([[False], solid[:-1]])))
     ends = np.flatnonzero(solid & (first[1:] | ~np.concatenate([solid[1:], [False]]))) + 1
-    return WordHashes(hashes_between(data, starts, ends), np.searchsorted(offsets, starts, "right") - 1)
+    # Hashing takes some 40 times as much memory as the bytes it goes over.
+    cuts = [*np.unique(np.searchsorted(starts, np.arange(0, len(data), SEGMENT))), len(starts)]
+    hashes = [hashes_between(data[starts[a]:ends[b - 1]], starts[a:b] - starts[a], ends[a:b] - starts[a])
+              for a, b in zip(cuts, cuts[1:]) if b > a]
+    return WordHashes(np.concatenate([np.empty(0, np.uint64), *hashes]), np.searchsorted(offsets, starts, "right") - 1)
