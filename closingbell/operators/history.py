@@ -1,19 +1,17 @@
 """Statistics for every symbol on every day it traded, in one pass.
 
-Window k of date T runs from anchor_k to T, and anchor_k moves from date to
-date, while a Spark frame needs constant bounds. Two facts make it a constant
-frame plus one bar:
+Window k of date T runs from anchor_k to T. No trading day lies after anchor_k
+and on or before T - k, so the window is every bar after T - k plus at most one:
+the symbol's last bar on or before T - k (the bar *before* the window), which
+counts only if it is dated exactly anchor_k. That one bar also gives the
+previous close (k = 1) and the 52-week base (k = 365).
 
-* anchor_k <= T - k, so every trading day in ``[T - k + 1, T]`` is inside the
-  window: that part is the range frame ``rangeBetween(-(k - 1), 0)`` over the
-  day number;
-* no trading day lies after anchor_k and on or before T - k, so the rest of the
-  window is at most one bar: the symbol's last bar on or before T - k, which
-  counts only if it is dated exactly anchor_k. The frame
-  ``rangeBetween(unboundedPreceding, -k)`` finds it incrementally.
+No window is added up again from bar to bar:
 
-Sums and counts (never means) are carried, so adding that bar is exact. The
-same bar gives the previous close (k = 1) and the 52-week base (k = 365).
+* sums and counts are differences of running totals, here and at the bar before;
+* highs and lows come from running extremes inside fixed blocks of k days. T - k
+  lies in the block before T's, so a window is the start of one block, up to T,
+  and the end of the other, after the bar before.
 
 The windows are partitioned by (xchange, symbol). After cleaning, a partition
 holds at most one bar per day of history, so even the busiest symbol stays a
@@ -36,49 +34,72 @@ from closingbell.operators.cleaning import active_bars
 from closingbell.schemas import CHANGE, STATISTICS_COLUMNS
 
 
+YEAR = 365  # the window of highs and lows, and the length of their blocks
+
+# The values of a bar before a window that its sums and counts need.
+CLOSES, VOLUMES = (["close", "_close_total", "_close_count"], ["volume", "_volume_total", "_volume_count"])
+AVERAGES = {49: CLOSES, 199: CLOSES}
+
+
 def _symbol_days():
     """A symbol's bars on one exchange, ordered by day number."""
     return Window.partitionBy("xchange", "symbol").orderBy(F.unix_date("trade_date"))
 
 
-def _recent(k: int):
-    """The trading days of ``[T - k + 1, T]``."""
-    return _symbol_days().rangeBetween(-(k - 1), 0)
-
+def _totals(*columns: str) -> dict[str, Column]:
+    """Running totals and counts, from the symbol's first bar on."""
+    so_far = _symbol_days().rowsBetween(Window.unboundedPreceding, 0)
+    # Prices add up as whole cents, which is fast; a total of volumes may pass 64 bits.
+    whole = {"close": (F.col("close") * 100).cast("bigint"), "volume": F.col("volume").cast("decimal(28,0)")}
+    return ({f"_{c}_total": F.coalesce(F.sum(whole[c]).over(so_far), F.lit(0)) for c in columns}
+            | {f"_{c}_count": F.count(c).over(so_far) for c in columns})
 
-def _up_to(k: int):
-    """Every bar dated on or before ``T - k``."""
-    return _symbol_days().rangeBetween(Window.unboundedPreceding, -k)
 
+def _block_extremes() -> dict[str, Column]:
+    """Lows and highs of the bars ahead of a bar and after it in its block, and of the whole block before."""
+    in_block = Window.partitionBy("xchange", "symbol", "_block")
+    ahead = in_block.orderBy("trade_date").rowsBetween(Window.unboundedPreceding, -1)
+    after = in_block.orderBy(F.desc("trade_date")).rowsBetween(Window.unboundedPreceding, -1)
+    # This frame changes only from block to block.
+    last_block = Window.partitionBy("xchange", "symbol").orderBy("_block").rangeBetween(-1, -1)
+    return {f"_{c}_{name}": extreme(c).over(frame) for c, extreme in (("low", F.min), ("high", F.max))
+            for name, frame in (("ahead", ahead), ("after", after), ("last_block", last_block))}
 
-def _anchor_bar(k: int) -> Column:
-    """True when the symbol's last bar on or before T - k is dated anchor_k."""
-    return F.coalesce(F.max("trade_date").over(_up_to(k)) == F.col(f"anchor_{k}"), F.lit(False))
 
+def with_look_backs(active: DataFrame, before: dict[int, list[str]], totals: tuple[str, ...] = (),
+                    extremes: bool = False) -> DataFrame:
+    """Adds what the expressions below read, in two steps over the same partitioning.
 
-def _anchor_value(k: int, c: str) -> Column:
+    For each k in ``before``: ``_before_k``, the symbol's last bar on or before T - k
+    with the columns named, and ``_on_anchor_k``, whether it counts. With ``totals``
+    and ``extremes`` these bars also carry running totals and block extremes.
+    """
+    if extremes:
+        active = active.withColumn("_block", F.floor(F.unix_date("trade_date") / YEAR))
+        before = before | {YEAR: [*before.get(YEAR, []), "_block", "low", "high", "_low_after", "_high_after"]}
+    running = active.withColumns(_totals(*totals) | (_block_extremes() if extremes else {})) if totals or extremes else active
+    looked = running.withColumns({
+        f"_before_{k}": F.last(F.struct("trade_date", *columns)).over(
+            _symbol_days().rangeBetween(Window.unboundedPreceding, -k)) for k, columns in before.items()})
+    return looked.withColumns({
+        f"_on_anchor_{k}": F.coalesce(F.col(f"_before_{k}.trade_date") == F.col(f"anchor_{k}"), F.lit(False))
+        for k in before})
+
+
+def anchor_value(k: int, c: str) -> Column:
     """The anchor_k bar's value of column ``c``; NULL without such a bar."""
-    return F.when(_anchor_bar(k), F.last(c).over(_up_to(k)))
+    return F.when(F.col(f"_on_anchor_{k}"), F.col(f"_before_{k}.{c}"))
 
 
-def _window_sum(k: int, c: str, cast: str | None = None) -> Column:
-    value = F.col(c) if cast is None else F.col(c).cast(cast)
-    anchor = _anchor_value(k, c)
-    anchor = anchor if cast is None else anchor.cast(cast)
-    # Either part may lack values; the count tells when both do.
-    return F.coalesce(F.sum(value).over(_recent(k)), F.lit(0)) + F.coalesce(anchor, F.lit(0))
+def _window_sum(k: int, c: str) -> Column:
+    since = F.col(f"_{c}_total") - F.coalesce(F.col(f"_before_{k}._{c}_total"), F.lit(0))
+    since = since.cast("decimal(20,0)") / 100 if c == "close" else since
+    return since + F.coalesce(anchor_value(k, c), F.lit(0))
 
 
 def _window_count(k: int, c: str) -> Column:
-    return F.count(c).over(_recent(k)) + F.when(_anchor_value(k, c).isNotNull(), 1).otherwise(0)
-
-
-def prev_close(k: int = 1) -> Column:
-    return _anchor_value(k, "close")
-
-
-def has_prev_bar(k: int = 1) -> Column:
-    return _anchor_bar(k)
+    since = F.col(f"_{c}_count") - F.coalesce(F.col(f"_before_{k}._{c}_count"), F.lit(0))
+    return since + F.when(anchor_value(k, c).isNotNull(), 1).otherwise(0)
 
 
 def moving_avg(k: int) -> Column:
@@ -86,20 +107,29 @@ def moving_avg(k: int) -> Column:
 
 
 def avg_volume(k: int) -> Column:
-    return mean_volume(_window_sum(k, "volume", "decimal(38,0)"), _window_count(k, "volume"))
+    return mean_volume(_window_sum(k, "volume"), _window_count(k, "volume"))
+
+
+def earlier_extreme(c: str) -> Column:
+    """The lowest ``low`` or highest ``high`` of the bars before T dated anchor_365 or later; NULL if none has one."""
+    pick = F.least if c == "low" else F.greatest
+    bar = f"_before_{YEAR}"
+    last_block = F.when(F.col(f"{bar}._block") == F.col("_block") - 1, F.col(f"{bar}._{c}_after")).otherwise(
+        F.col(f"_{c}_last_block"))
+    return pick(f"_{c}_ahead", last_block, anchor_value(YEAR, c))
 
 
-def low_52w(k: int = 365) -> Column:
-    return F.least(F.min("low").over(_recent(k)), _anchor_value(k, "low"))
+def low_52w() -> Column:
+    return F.least("low", earlier_extreme("low"))
 
 
-def high_52w(k: int = 365) -> Column:
-    return F.greatest(F.max("high").over(_recent(k)), _anchor_value(k, "high"))
+def high_52w() -> Column:
+    return F.greatest("high", earlier_extreme("high"))
 
 
-def change_52w(k: int = 365) -> Column:
-    return F.when(~_anchor_bar(k), F.lit(0).cast(CHANGE)).otherwise(
-        pct_change_2dp(_anchor_value(k, "close"), F.col("close")))
+def change_52w() -> Column:
+    return F.when(~F.col(f"_on_anchor_{YEAR}"), F.lit(0).cast(CHANGE)).otherwise(
+        pct_change_2dp(anchor_value(YEAR, "close"), F.col("close")))
 
 
 def active_with_anchors(bars: DataFrame, xchange: str | None = None,
@@ -124,35 +154,30 @@ def active_with_anchors(bars: DataFrame, xchange: str | None = None,
 
 
 def moving_averages_history(bars: DataFrame, xchange: str | None = None) -> DataFrame:
-    return active_with_anchors(bars, xchange).select(
+    return with_look_backs(active_with_anchors(bars, xchange), AVERAGES, ("close",)).select(
         "xchange", "symbol", "trade_date",
         moving_avg(49).alias("moving_avg_50d"), moving_avg(199).alias("moving_avg_200d"))
 
 
 def volume_averages_history(bars: DataFrame, xchange: str | None = None) -> DataFrame:
-    return active_with_anchors(bars, xchange).select(
+    return with_look_backs(active_with_anchors(bars, xchange), {9: VOLUMES, 29: VOLUMES}, ("volume",)).select(
         "xchange", "symbol", "trade_date",
         avg_volume(9).alias("avg_volume_10d"), avg_volume(29).alias("avg_volume_30d"))
 
 
 def range_52w_history(bars: DataFrame, xchange: str | None = None) -> DataFrame:
-    return active_with_anchors(bars, xchange).select(
-        "xchange", "symbol", "trade_date",
-        low_52w().alias("low_52w"), high_52w().alias("high_52w"))
+    return with_look_backs(active_with_anchors(bars, xchange), {}, extremes=True).select(
+        "xchange", "symbol", "trade_date", low_52w().alias("low_52w"), high_52w().alias("high_52w"))
 
 
 def change_52w_history(bars: DataFrame, xchange: str | None = None) -> DataFrame:
-    return active_with_anchors(bars, xchange).select(
+    return with_look_backs(active_with_anchors(bars, xchange), {YEAR: ["close"]}).select(
         "xchange", "symbol", "trade_date", change_52w().alias("change_52w_pct"))
 
 
 def prev_close_history(bars: DataFrame, xchange: str | None = None) -> DataFrame:
-    return (
-        active_with_anchors(bars, xchange)
-        .select("xchange", "symbol", "trade_date", prev_close().alias("prev_close"),
-                "close", has_prev_bar().alias("_has_prev"))
-        .where("_has_prev").drop("_has_prev")
-    )
+    return with_look_backs(active_with_anchors(bars, xchange), {1: ["close"]}).where("_on_anchor_1").select(
+        "xchange", "symbol", "trade_date", anchor_value(1, "close").alias("prev_close"), "close")
 
 
 def rolling_statistics(bars: DataFrame, xchange: str | None = None,
@@ -162,15 +187,19 @@ def rolling_statistics(bars: DataFrame, xchange: str | None = None,
     Restricting to the output dates happens after the windows, so windows of
     the first dates still reach back before ``first``.
     """
-    rows = active_with_anchors(bars, xchange, first, last).select(
-        "symbol", prev_close().alias("prev_close"), "open", "close",
+    return statistics_rows(active_with_anchors(bars, xchange, first, last), first)
+
+
+def statistics_rows(active: DataFrame, first=None) -> DataFrame:
+    """The snapshot rows of active bars with their anchors, from date ``first`` on."""
+    before = AVERAGES | {9: VOLUMES, 29: VOLUMES, 1: ["close"], YEAR: ["close"]}
+    rows = with_look_backs(active, before, ("close", "volume"), extremes=True).where("_on_anchor_1").select(
+        "symbol", anchor_value(1, "close").alias("prev_close"), "open", "close",
         F.col("low").alias("day_low"), F.col("high").alias("day_high"), "volume",
         low_52w().alias("low_52w"), high_52w().alias("high_52w"),
         avg_volume(29).alias("avg_volume_30d"), avg_volume(9).alias("avg_volume_10d"),
         change_52w().alias("change_52w_pct"),
-        moving_avg(199).alias("moving_avg_200d"), moving_avg(49).alias("moving_avg_50d"),
-        "xchange", "trade_date", has_prev_bar().alias("_has_prev"),
-    ).where("_has_prev")
+        moving_avg(199).alias("moving_avg_200d"), moving_avg(49).alias("moving_avg_50d"), "xchange", "trade_date")
     if first is not None:
         rows = rows.where(F.col("trade_date") >= F.lit(as_date(first)))
     return rows.select(*STATISTICS_COLUMNS)

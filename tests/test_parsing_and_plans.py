@@ -5,6 +5,7 @@ from __future__ import annotations
 import contextlib
 import datetime as dt
 import io
+import re
 from decimal import Decimal as D
 
 from closingbell.functions.text import statistics_text_lines
@@ -78,7 +79,10 @@ def test_all_dates_windows_share_one_shuffle(spark):
     bars = read_bars(spark, data_root("sf0.01"))
     plan = _plan(history.rolling_statistics(bars))
     window_ops = [line for line in plan.splitlines() if line.strip().startswith("(") and " Window" in line]
-    # One window over each symbol's bars, one over each exchange's calendar.
-    assert len(window_ops) == 2
-    assert plan.count("hashpartitioning(xchange") >= 1
+    # Each symbol's bars: running totals, look-backs, three sides of the blocks; and each exchange's calendar.
+    assert len(window_ops) == 6
+    by_symbol = [line for line in plan.splitlines() if re.search(r"hashpartitioning\(xchange#\d+, symbol#\d+, \d+\)", line)]
+    assert len(by_symbol) == 1
+    # No frame slides over a year of bars.
+    assert "specifiedwindowframe(RangeFrame, -364" not in plan
     assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
