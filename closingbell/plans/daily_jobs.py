@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closingbell.operators import calendar, cleaning, daily, history, listings
+from closingbell.operators import calendar, cleaning, daily, history, listings, risk, signals
 from closingbell.plans.defaults import busiest_exchange_and_day, latest_trading_day
 from closingbell.session import new_run_folder
 from closingbell.sources.tables import read_bars
@@ -70,7 +70,7 @@ def run_daily_statistics(spark: SparkSession, root: str, day=None,
                          xchange: str | None = None) -> DataFrame:
     """The statistics snapshot of the latest trading day, on every exchange."""
     bars = read_bars(spark, root)
-    day = day or latest_trading_day(bars, xchange)
+    day = day or latest_trading_day(bars, xchange) or " "  # any date gives no rows without a traded bar
     return daily.daily_statistics(bars, day, xchange)
 
 
@@ -101,3 +101,22 @@ def run_dual_listings(spark: SparkSession, root: str) -> DataFrame:
 def run_symbol_gaps(spark: SparkSession, root: str) -> DataFrame:
     """Trading days each symbol skipped between its first and last bar, as runs."""
     return calendar.symbol_gaps(read_bars(spark, root))
+
+
+def run_price_signals_history(spark: SparkSession, root: str, xchange: str | None = None) -> DataFrame:
+    return signals.price_signals_history(read_bars(spark, root), xchange)
+
+
+def run_market_breadth_history(spark: SparkSession, root: str, xchange: str | None = None) -> DataFrame:
+    return signals.market_breadth_history(read_bars(spark, root), xchange)
+
+
+def run_crossover_trades(spark: SparkSession, root: str, xchange: str | None = None) -> DataFrame:
+    return signals.crossover_trades(read_bars(spark, root), xchange)
+
+
+def run_risk_statistics(spark: SparkSession, root: str, day=None, xchange: str | None = None) -> DataFrame:
+    """Risk figures beside the statistics snapshot of the latest trading day."""
+    bars = read_bars(spark, root)
+    day = day or latest_trading_day(bars, xchange) or " "
+    return risk.risk_statistics(bars, day, xchange)

@@ -13,6 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from closingbell.functions.dates import as_date
 from closingbell.functions.text import statistics_text_lines
 from closingbell.operators import daily, history, monthly, reconcile, requests, versions
 from closingbell.plans.defaults import busiest_exchange_and_day, latest_month, latest_trading_day
@@ -65,7 +66,7 @@ def run_read_statistics_text(spark: SparkSession, root: str, xchange=None, day=N
 
 def backfill_range(bars: DataFrame, xchange: str | None = None) -> tuple[_dt.date, _dt.date]:
     """Default backfill range: the month of the latest trading day, up to that day."""
-    last = latest_trading_day(bars, xchange)
+    last = latest_trading_day(bars, xchange) or as_date(" ")  # any range is empty without a traded bar
     return last.replace(day=1), last
 
 
@@ -146,3 +147,9 @@ def run_export_reconciliation(spark: SparkSession, root: str) -> DataFrame:
 def run_snapshot_diff(spark: SparkSession, root: str, xchange=None, day=None) -> DataFrame:
     """What each stored version of a snapshot changed against the one before."""
     return versions.snapshot_diff(read_stored_stats(spark, root), xchange, day)
+
+
+def run_unfinished_runs(spark: SparkSession, root: str, xchange=None, first=None, last=None) -> DataFrame:
+    """Exchange days whose daily run never finished, so that a backfill can complete them."""
+    return reconcile.unfinished_runs(read_bars(spark, root), read_stored_stats(spark, root), read_exported_stats(spark, root),
+                                     xchange, first, last)

@@ -9,11 +9,14 @@ plan.
 
 from __future__ import annotations
 
+import re
 from importlib.resources import files
 
 
 def reference_sql(name: str) -> str:
-    return files("closingbell.plans").joinpath("sql", f"{name}.sql").read_text()
+    """A job's statement; where it reads ``(@other)``, the statement of that job stands in."""
+    text = files("closingbell.plans").joinpath("sql", f"{name}.sql").read_text()
+    return re.sub(r"\(@(\w+)\)", lambda found: f"(\n{reference_sql(found[1])}\n)", text)
 
 
 def available() -> list[str]:
