@@ -19,8 +19,6 @@ import datetime as _dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from closingbell.functions.dates import month_key
-
 
 def busiest_exchange(bars: DataFrame) -> str | None:
     row = (bars.groupBy("xchange").agg(F.count(F.lit(1)).alias("n"))
@@ -51,7 +49,3 @@ def latest_month(bars: DataFrame, xchange: str | None = None) -> str | None:
 
 def month_of(day: _dt.date) -> str:
     return day.strftime("%Y-%m")
-
-
-__all__ = ["busiest_exchange", "busiest_exchange_and_day", "latest_trading_day", "latest_month",
-           "month_of", "month_key"]

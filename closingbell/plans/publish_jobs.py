@@ -133,9 +133,10 @@ def run_requested_statistics(spark: SparkSession, root: str) -> DataFrame:
 def run_requested_monthly_reports(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """Reports of every distinct valid monthly request, written as CSV folders."""
     runs = run_distinct_run_requests(spark, root)
-    result = requests.requested_monthly_reports(runs, read_bars(spark, root), k)
     folder = new_run_folder(spark, "requested-reports")
-    reports.write_report_folders(result, folder)
+    requests.requested_monthly_reports(runs, read_bars(spark, root), k).write.parquet(f"{folder}/table")
+    result = spark.read.parquet(f"{folder}/table")  # computed once, for the folders and the answer
+    reports.write_report_folders(result, f"{folder}/reports")
     return result
 
 

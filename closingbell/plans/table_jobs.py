@@ -55,28 +55,23 @@ def export_latest_snapshot(spark: SparkSession, bars: DataFrame, export_target:
     return spark.table(export_target)
 
 
-def _target_snapshots(spark: SparkSession, table: str) -> list[tuple[str, _dt.date]]:
-    out = []
-    for row in spark.sql(f"SHOW PARTITIONS {table}").collect():
-        spec = dict(part.split("=", 1) for part in row[0].split("/"))
-        out.append((spec["xchange"], _dt.date.fromisoformat(spec["trade_date"])))
-    return out
-
-
 def backfill_export(spark: SparkSession, bars: DataFrame, statistics_table: str,
                     export_target: str, export_staging: str, first, last,
                     work_dir: str, xchange: str | None = None) -> DataFrame:
     """Compute, store and export every snapshot of ``[first, last]``; return the target.
 
-    Every exported snapshot in the range is replaced, including those that now
+    Every stored or exported snapshot in the range is replaced, including those that now
     have no rows.
     """
     f, l = as_date(first), as_date(last)
     stats = _staged(spark, history.statistics_backfill(bars, f, l, xchange), f"{work_dir}/backfill")
-    statistics_store.write_snapshots(spark, stats, statistics_table)
-    replaced = [(x, d) for x, d in _target_snapshots(spark, export_target)
+
+    def in_range(table: str) -> list[tuple[str, _dt.date]]:
+        return [(x, d) for x, d in statistics_store.stored_snapshots(spark, table)
                 if f <= d <= l and (xchange is None or x == xchange)]
-    export.export_snapshots(spark, stats, export_target, export_staging, replaced)
+
+    statistics_store.write_snapshots(spark, stats, statistics_table, in_range(statistics_table))
+    export.export_snapshots(spark, stats, export_target, export_staging, in_range(export_target))
     return spark.table(export_target)
 
 
@@ -90,6 +85,6 @@ def refresh_stale_snapshots(spark: SparkSession, spool: DataFrame, bars_dir: str
     bars = bar_store.read_bar_table(spark, bars_dir)
     stats = _staged(spark, snapshots_for(stale, bars), f"{work_dir}/recomputed")
     pairs = [(r.xchange, r.trade_date) for r in stale.collect()]
-    statistics_store.write_snapshots(spark, stats, statistics_table)
+    statistics_store.write_snapshots(spark, stats, statistics_table, pairs)
     export.export_snapshots(spark, stats, export_target, export_staging, pairs)
     return stats.select(*STATISTICS_COLUMNS)

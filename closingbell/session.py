@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -39,16 +37,11 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None,
     return spark
 
 
-@contextmanager
-def replacing_only_written_partitions(spark: SparkSession) -> Iterator[None]:
-    """Table overwrites inside leave other partitions alone, whatever the session's setting."""
-    key = "spark.sql.sources.partitionOverwriteMode"
-    before = spark.conf.get(key)
-    spark.conf.set(key, "dynamic")
-    try:
-        yield
-    finally:
-        spark.conf.set(key, before)
+def has_partitions(spark: SparkSession, path: str) -> bool:
+    """Whether a folder holds any partition folder; a write without rows leaves none."""
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/*=*")
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+    return found is not None and len(found) > 0
 
 
 def shared_root(spark: SparkSession) -> str:

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from closingbell.functions.text import csv_field
+from closingbell.session import has_partitions
 
 REPORT_FIELDS = {
     "high_change_month": ["change_pct"],
@@ -72,6 +73,8 @@ def read_report_folders(spark: SparkSession, root: str) -> DataFrame:
     Each folder holds one small file that one task reads in order, so the
     position follows from a per-task increasing id.
     """
+    if not has_partitions(spark, root):  # nothing but runs without rows so far
+        return spark.createDataFrame([], "report string, xchange string, month string, rank int, line string")
     text = (spark.read.schema("value string, xchange string, month string, report string")
             .text(root))
     w = Window.partitionBy("xchange", "month", "report").orderBy("_pos")

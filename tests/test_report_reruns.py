@@ -6,7 +6,7 @@ import datetime as dt
 from decimal import Decimal
 
 from closingbell.operators import monthly
-from closingbell.plans import monthly_jobs
+from closingbell.plans import monthly_jobs, publish_jobs
 from closingbell.schemas import BAR_SCHEMA
 from closingbell.sinks.reports import read_report_folders, write_report_folders
 
@@ -29,3 +29,9 @@ def test_rerun_without_rows_empties_only_its_own_month(spark, tmp_path):
 def test_no_traded_bar_gives_no_report(spark, tmp_path):
     bars_of(spark, ["X"], volume=0).write.parquet(str(tmp_path / "bars.parquet"))
     assert monthly_jobs.run_month_total_volume(spark, str(tmp_path)).count() == 0
+
+
+def test_first_run_of_an_empty_month(spark, tmp_path):
+    bars_of(spark, ["X"]).write.parquet(str(tmp_path / "bars.parquet"))
+    for job in (publish_jobs.run_monthly_reports, publish_jobs.run_write_monthly_report_csv):
+        assert job(spark, str(tmp_path), "X", "2020-01").count() == 0
