@@ -49,31 +49,6 @@ def slices_by_bytes(batch: pa.RecordBatch, column: int, size: int) -> Iterator[p
         yield batch.slice(start)
 
 
-@dataclass
-class Words:
-    """Texts cut before every space that follows a visible ASCII character.
-
-    ``distinct`` holds each different part once; text i consists of the parts
-    ``distinct[codes[firsts[i]:firsts[i + 1]]]``.
-    """
-
-    distinct: pa.Array
-    codes: np.ndarray
-    firsts: np.ndarray
-
-
-def spaced_words(column: pa.Array) -> Words:
-    data, offsets = utf8_bytes(column)
-    begins = np.zeros(len(data), bool)
-    begins[1:] = (data[1:] == 32) & (data[:-1] > 32) & (data[:-1] < 127)
-    begins[offsets[:-1][np.diff(offsets) > 0]] = True
-    starts = np.flatnonzero(begins)
-    ends = pa.py_buffer(np.append(starts, len(data)).astype(np.int64))
-    parts = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, ends, pa.py_buffer(data)])
-    coded = parts.dictionary_encode()
-    return Words(coded.dictionary, coded.indices.to_numpy(), np.searchsorted(starts, offsets))
-
-
 def window_hashes(data: np.ndarray, width: int) -> np.ndarray:
     """A 64-bit hash of the ``width`` bytes from each place on; ``width`` is a power of two."""
     hashes, base, covered = _BYTE[data], _BASE, 1

@@ -5,17 +5,14 @@ dictionaries from ends to token numbers. They cut both id lists into groups, and
 within a group every A token is linked with the B tokens whose bytes it shares.
 
 Neither tokenizer has a token that reaches across a space after a visible ASCII
-character, so both always end there and a text is the row of its words. Each
-different word of a batch is aligned once, however often it occurs.
+character, so long texts are cut there and memory does not follow their length.
 """
 
 from __future__ import annotations
 
-from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -24,49 +21,37 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from closingbell.llm.byte_bpe import byte_bpe
+from closingbell.llm.byte_bpe import byte_bpe, safe_pieces
 from closingbell.llm.shared import stored
-from closingbell.llm.text_arrays import slices_by_bytes, spaced_words
+from closingbell.llm.text_arrays import slices_by_bytes
 
-TEXT_BYTES = 8 << 20   # text aligned at a time
-KNOWN_WORDS = 1 << 17  # aligned words that a worker remembers
-SPACE_MARK = "▁"  # how sentencepiece writes a space
+TEXT_BYTES = 1 << 20   # text whose alignments are held at a time
+PIECE_CHARS = 1 << 18  # of a long text that are aligned at a time
+MARKS = ",|;"          # between ids of one side of a group, its sides, and groups
+SPACE_MARK = "▁"       # how sentencepiece writes a space
 B_BITS = 32            # a pair of ids is one number: A's id, then B's in so many bits
 
 
-@dataclass(slots=True)
-class AlignedWord:
-    """``groups`` as ``a1,a2|b1;a3|b2,b3;`` and the linked pairs; no tokens if the bytes differ from the word's."""
+@dataclass
+class Alignment:
+    """``groups`` as ``a1,a2|b1;a3|b2,b3`` and, for every link, its pair of ids."""
 
-    exact: bool
     n_a: int
     n_b: int
     n_groups: int
     groups: str
-    pairs: array
+    links: np.ndarray
 
 
-NOT_EXACT = AlignedWord(False, 0, 0, 0, "", array("q"))
+NO_TOKENS = Alignment(0, 0, 0, "", np.empty(0, np.int64))
 
 
-def common_slices(ends_a: list[int], ends_b: list[int]) -> Iterator[tuple[int, int, int, int]]:
-    """First and last token of both sides, as slice bounds, between neighbouring common ends."""
-    number_a = dict(zip(ends_a, range(1, len(ends_a) + 1)))
-    number_b = dict(zip(ends_b, range(1, len(ends_b) + 1)))
-    a = b = 0
-    for end in sorted(number_a.keys() & number_b.keys()):
-        yield a, (a := number_a[end]), b, (b := number_b[end])
-
-
-def linked(ids_a: list[int], ends_a: list[int], ids_b: list[int], ends_b: list[int]) -> Iterator[int]:
-    """The pairs of ids of one slice whose bytes overlap; only its last tokens end together."""
-    a = b = 0
-    while a < len(ids_a) and b < len(ids_b):
-        yield ids_a[a] << B_BITS | ids_b[b]
-        if ends_a[a] < ends_b[b]:
-            a += 1
-        else:
-            b += 1
+def common_ends(ends_a: np.ndarray, ends_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How many tokens of each side end by each byte offset where both sides end one."""
+    number_a = dict(zip(ends_a.tolist(), range(1, len(ends_a) + 1)))
+    number_b = dict(zip(ends_b.tolist(), range(1, len(ends_b) + 1)))
+    common = sorted(number_a.keys() & number_b.keys())
+    return np.array([number_a[end] for end in common], np.int64), np.array([number_b[end] for end in common], np.int64)
 
 
 class Aligner:
@@ -78,29 +63,46 @@ class Aligner:
             for number, piece in enumerate(map(self._b.id_to_piece, range(self._b.get_piece_size())))]
         if any(b" " in token.lstrip(b" ") for token in self._bytes_b):
             raise ValueError("the sentencepiece model has tokens that reach across words")
-        self._size_a, self._size_b = self._a.token_bytes.tolist(), [len(token) for token in self._bytes_b]
-        self.aligned = lru_cache(KNOWN_WORDS)(self._aligned)
-
-    def _aligned(self, word: bytes) -> AlignedWord:
-        """Aligns a word with the space before it, which B adds by itself."""
-        text = word.decode()
-        ids_a = self._a.encode_plain(text)  # has every byte as a token, so it always gives back the text
+        self._size_b = np.array([len(token) for token in self._bytes_b])
+        # Every id with each of the marks that can follow it.
+        n = max(len(self._a.token_bytes), len(self._size_b))
+        self._written = pa.array([f"{number}{mark}" for number in range(n) for mark in MARKS], pa.large_string())
+
+    def align(self, text: str) -> Alignment:
+        """Aligns a text that starts with a space, which B adds by itself."""
+        parts = [self._align(piece) for piece in safe_pieces(text, PIECE_CHARS)]
+        if any(part is NO_TOKENS for part in parts):
+            return NO_TOKENS
+        return parts[0] if len(parts) == 1 else Alignment(
+            *(sum(getattr(part, count) for part in parts) for count in ("n_a", "n_b", "n_groups")),
+            ";".join(part.groups for part in parts), np.concatenate([part.links for part in parts]))
+
+    def _align(self, text: str) -> Alignment:
+        # A has every byte as a token, so it always gives back the text.
+        ids_a = np.array(self._a.encode_plain(text), np.int64)
         # B adds no space to an empty text, but a text that ends in a space has a token for it.
-        ids_b = self._b.encode(text[1:]) or [self._b.piece_to_id(SPACE_MARK)]
-        if b"".join([self._bytes_b[i] for i in ids_b]) != word:
-            return NOT_EXACT
-        ends_a = list(accumulate([self._size_a[i] for i in ids_a]))
-        ends_b = list(accumulate([self._size_b[i] for i in ids_b]))
-        groups, pairs = [], []
-        for a, next_a, b, next_b in common_slices(ends_a, ends_b):
-            if next_a - a == next_b - b == 1:
-                groups.append(f"{ids_a[a]}|{ids_b[b]};")
-                pairs.append(ids_a[a] << B_BITS | ids_b[b])
-            else:
-                one, other = ids_a[a:next_a], ids_b[b:next_b]
-                groups.append(f"{','.join(map(str, one))}|{','.join(map(str, other))};")
-                pairs += linked(one, ends_a[a:next_a], other, ends_b[b:next_b])
-        return AlignedWord(True, len(ids_a), len(ids_b), len(groups), "".join(groups), array("q", pairs))
+        ids = self._b.encode(text[1:]) or [self._b.piece_to_id(SPACE_MARK)]
+        if b"".join([self._bytes_b[i] for i in ids]) != text.encode():
+            return NO_TOKENS
+        ids_b = np.array(ids, np.int64)
+        ends_a, ends_b = np.cumsum(self._a.token_bytes[ids_a]), np.cumsum(self._size_b[ids_b])
+        cuts_a, cuts_b = common_ends(ends_a, ends_b)
+        # Between neighbouring ends of either side lies a stretch of one token of each: a link.
+        ends = np.union1d(ends_a, ends_b)
+        links = ids_a[np.searchsorted(ends_a, ends)] << B_BITS | ids_b[np.searchsorted(ends_b, ends)]
+        return Alignment(len(ids_a), len(ids_b), len(cuts_a), self._groups(ids_a, ids_b, cuts_a, cuts_b), links)
+
+    def _groups(self, ids_a: np.ndarray, ids_b: np.ndarray, cuts_a: np.ndarray, cuts_b: np.ndarray) -> str:
+        codes = np.empty(len(ids_a) + len(ids_b), np.int64)
+        # A token of A stands behind the B tokens of earlier groups, one of B also behind its own group's A tokens.
+        place_a = np.arange(len(ids_a)) + np.repeat(np.append(0, cuts_b[:-1]), np.diff(cuts_a, prepend=0))
+        place_b = np.arange(len(ids_b)) + np.repeat(cuts_a, np.diff(cuts_b, prepend=0))
+        codes[place_a], codes[place_b] = ids_a * len(MARKS), ids_b * len(MARKS)
+        codes[place_a[cuts_a - 1]] += MARKS.index("|")
+        codes[place_b[cuts_b - 1]] += MARKS.index(";")
+        written = self._written.take(pa.array(codes))
+        end = np.frombuffer(written.buffers()[1], np.int64)[len(codes)]
+        return str(written.buffers()[2][:end - 1], "ascii")
 
 
 @lru_cache(maxsize=2)
@@ -109,36 +111,18 @@ def aligner(definition: str, model: bytes) -> Aligner:
     return Aligner(definition, model)
 
 
-def _sums(values: np.ndarray, firsts: np.ndarray) -> np.ndarray:
-    """The sum of ``values`` from each place in ``firsts`` to the next."""
-    return np.diff(np.concatenate([np.zeros(1, np.int64), np.cumsum(values)])[firsts])
-
-
 def _aligned_rows(both: Aligner, batch: pa.RecordBatch, first_row: int) -> pa.RecordBatch:
-    words = spaced_words(batch.column(1))
-    found = [both.aligned(word) for word in words.distinct.to_pylist()]
-    codes, firsts, n = words.codes, words.firsts, batch.num_rows
-    exact = _sums(np.array([not word.exact for word in found], np.int64)[codes], firsts) == 0
-    counts = {name: np.where(exact, _sums(np.array([getattr(word, name) for word in found], np.int64)[codes], firsts), 0)
-              for name in ("n_a", "n_b", "n_groups")}
-    texts = pa.array([word.groups for word in found], pa.large_string()).take(pa.array(codes))
-    written, places = texts.buffers()[2], np.frombuffer(texts.buffers()[1], np.int64)[firsts] if len(codes) else np.zeros(n + 1, int)
-    groups = [str(memoryview(written)[a:b - 1], "ascii") if ok and b > a else "" for a, b, ok in zip(places, places[1:], exact)]
+    found = [both.align(text.as_py()) if text.is_valid else NO_TOKENS for text in batch.column(1)]
     # Every pair of a text once, with how often it occurs there.
-    names, codes_of_pairs = np.unique(np.frombuffer(b"".join([word.pairs for word in found]), np.int64), return_inverse=True)
-    ends = np.cumsum([0, *(len(word.pairs) for word in found)])
-    lengths = np.diff(ends)[codes]
-    rows = np.repeat(np.arange(n), np.diff(firsts))
-    rows, at = np.repeat(rows, lengths), np.repeat(ends[codes] - (np.cumsum(lengths) - lengths), lengths) + np.arange(lengths.sum())
-    kept = exact[rows]
-    keys, times = np.unique(rows[kept] * max(1, len(names)) + codes_of_pairs[at[kept]], return_counts=True)
-    offsets = pa.array(np.searchsorted(keys, np.arange(n + 1) * max(1, len(names))).astype(np.int32))
+    counted = [np.unique(text.links, return_counts=True) for text in found]
+    offsets = pa.array(np.cumsum([0, *(len(pairs) for pairs, _ in counted)]).astype(np.int32))
+    pairs, times = (np.concatenate(column) for column in zip(*counted))
     return pa.RecordBatch.from_arrays(
-        [pa.array(np.arange(first_row, first_row + n)), batch.column(0), *map(pa.array, counts.values()),
-         pa.array(groups, pa.string()),
-         pa.ListArray.from_arrays(offsets, pa.array(names[keys % max(1, len(names))] if len(names) else names)),
-         pa.ListArray.from_arrays(offsets, pa.array(times.astype(np.int64)))],
-        ["row", "doc_id", *counts, "groups", "pairs", "times"])
+        [pa.array(np.arange(first_row, first_row + len(found))), batch.column(0),
+         *(pa.array([getattr(text, count) for text in found], pa.int64()) for count in ("n_a", "n_b", "n_groups")),
+         pa.array([text.groups for text in found], pa.string()),
+         pa.ListArray.from_arrays(offsets, pa.array(pairs)), pa.ListArray.from_arrays(offsets, pa.array(times))],
+        ["row", "doc_id", "n_a", "n_b", "n_groups", "groups", "pairs", "times"])
 
 
 def align_tokens(docs: DataFrame, definition: str, model: bytes, id_col: str = "doc_id",

@@ -26,11 +26,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from closingbell.llm.text_arrays import slices_by_bytes, spaced_words
 from closingbell.llm.word_bpe import word_bpe
 
 FILE_BYTES = 256 << 20   # packed bytes after which a task starts another file
-TEXT_BYTES = 8 << 20     # text encoded at a time
 READ_BYTES = 8 << 20     # packed bytes read at a time
 NO_ID = np.iinfo(np.int64).min  # stands for a null document id
 
@@ -106,16 +104,13 @@ def write_token_files(docs: DataFrame, definition: str, folder: str, end_id: int
         system, root = FileSystem.from_uri(folder)
         system.create_dir(root)
         done, file = [], None
-        for part in (part for batch in batches for part in slices_by_bytes(batch, 1, TEXT_BYTES)):
-            words = spaced_words(part.column(1))
-            ids = [tokenizer.word(word) for word in words.distinct.to_pylist()]
-            tokens = pa.array(ids, pa.large_list(pa.uint32())).take(pa.array(words.codes))
-            values, places = tokens.flatten().to_numpy(), np.asarray(tokens.offsets)[words.firsts]
-            for row, doc_id in enumerate(part.column(0).to_pylist()):
+        for batch in batches:
+            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+                ids = tokenizer.encode(text.as_py() or "")
                 if file is None:
                     name = f"tokens-{TaskContext.get().partitionId():06d}-{len(done):04d}-{uuid.uuid4().hex}.zst"
                     file = TokenFile(system, f"{root}/{name}")
-                file.add(doc_id, np.concatenate([values[places[row]:places[row + 1]], end]))
+                file.add(doc_id, np.concatenate([ids, end]))
                 if file.packed_bytes >= FILE_BYTES:
                     done.append(file.close())
                     file = None

@@ -12,14 +12,14 @@ from __future__ import annotations
 import json
 from functools import lru_cache
 
+import numpy as np
 import regex
 import tiktoken
 from tokenizers import Tokenizer
 
 from closingbell.llm.byte_bpe import byte_of_letter
 
-LONG = 1_000         # characters without white space that tiktoken is too slow for
-KNOWN_WORDS = 1 << 18  # words whose ids a worker remembers
+LONG = 1_000  # characters of a piece that tiktoken is too slow for
 
 
 class WordBpe:
@@ -41,14 +41,19 @@ class WordBpe:
         self._library.no_padding()
         self._normalizer = self._library.normalizer  # composes letters and lower-cases them
         self._fast = tiktoken.Encoding("words", pat_str=r"[^\x00]+\x00", mergeable_ranks=ranks, special_tokens={})
-        self.word = lru_cache(KNOWN_WORDS)(lambda word: self.encode(word.decode()))
-
-    def encode(self, text: str) -> list[int]:
-        if len(text) > LONG or self._rare.search(text):
-            return self._library.encode(text, add_special_tokens=False).ids
-        text = text.lower() if text.isascii() else self._normalizer.normalize_str(text)
-        pieces = [word] if (word := text.strip()).isalpha() else self._piece.findall(text)
-        return self._fast.encode_ordinary("".join([piece + "\0" for piece in pieces]))
+
+    def encode(self, text: str) -> np.ndarray:
+        if not self._rare.search(text):
+            plain = text.lower() if text.isascii() else self._normalizer.normalize_str(text)
+            pieces = []
+            for word in plain.split(" "):
+                if word.isalpha():  # one piece, as most are
+                    pieces.append(word)
+                else:
+                    pieces += self._piece.findall(word)
+            if max(map(len, pieces), default=0) <= LONG:
+                return self._fast.encode_to_numpy("\0".join([*pieces, ""]))
+        return np.array(self._library.encode(text, add_special_tokens=False).ids, np.uint32)
 
 
 @lru_cache(maxsize=2)

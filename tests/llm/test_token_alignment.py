@@ -10,9 +10,9 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from closingbell.llm import jobs
+from closingbell.llm import jobs, token_alignment
 from closingbell.llm.byte_bpe import byte_of_letter
-from closingbell.llm.shared import read_documents, tokenizer_definition
+from closingbell.llm.shared import read_documents, tokenizer_definition, tokenizer_model
 from tests.conftest import data_root
 
 # Made-up texts for the test, some with unusual characters.
@@ -59,6 +59,17 @@ def plain_alignment(rows):
                    hashlib.sha256(groups.encode()).hexdigest() if groups else "") for doc_id, x, y, pairs, groups in found)
 
 
+def test_long_texts_are_cut_without_a_trace():
+    both = token_alignment.aligner(tokenizer_definition(), tokenizer_model())
+    text = " " + " ".join(t for t in ODD_TEXTS if "▁" not in t) * 3
+    whole = both.align(text)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(token_alignment, "PIECE_CHARS", 7)
+        cut = both.align(text)
+    assert (cut.n_a, cut.n_b, cut.n_groups, cut.groups) == (whole.n_a, whole.n_b, whole.n_groups, whole.groups)
+    assert cut.links.tolist() == whole.links.tolist() and whole.n_a > 1000
+
+
 def test_whole_table_and_odd_texts(spark, tmp_path):
     rows = [(r.doc_id, r.text) for r in read_documents(spark, data_root("sf0.001")).where("n_chars < 3000").collect()]
     rows += [(10_000 + i, text) for i, text in enumerate(ODD_TEXTS)]
