@@ -10,6 +10,7 @@ special strings, zero bytes or very long words go through ``tokenizers``.
 from __future__ import annotations
 
 import json
+import unicodedata
 from functools import lru_cache
 
 import numpy as np
@@ -44,7 +45,9 @@ class WordBpe:
 
     def encode(self, text: str) -> np.ndarray:
         if not self._rare.search(text):
-            plain = text.lower() if text.isascii() else self._normalizer.normalize_str(text)
+            # Python writes a capital sigma at the end of a word in another way; all else is the same.
+            simple = text.isascii() or ("\u03a3" not in text and unicodedata.is_normalized("NFC", text))
+            plain = text.lower() if simple else self._normalizer.normalize_str(text)
             pieces = []
             for word in plain.split(" "):
                 if word.isalpha():  # one piece, as most are
