@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import json
 import re
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import tiktoken
@@ -50,10 +50,7 @@ class ByteBpe:
         self._library = Tokenizer.from_str(definition)
         self._library.no_truncation()
         self._library.no_padding()
-        self._plain = Tokenizer.from_str(definition)
-        self._plain.encode_special_tokens = True
-        self._plain.no_truncation()
-        self._plain.no_padding()
+        self._definition = definition
         self._fast = tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks,
                                        special_tokens=special)
         size = 1 + max([*ranks.values(), *special.values()])
@@ -66,6 +63,14 @@ class ByteBpe:
             return np.array(self._library.encode(text, add_special_tokens=False).ids, np.uint32)
         return self._fast.encode_to_numpy(text, allowed_special="all")
 
+    @cached_property
+    def _plain(self) -> Tokenizer:
+        library = Tokenizer.from_str(self._definition)
+        library.encode_special_tokens = True
+        library.no_truncation()
+        library.no_padding()
+        return library
+
     def encode_plain(self, text: str) -> list[int]:
         """The same with special strings as plain text."""
         if _LONG_RUN.search(text):
