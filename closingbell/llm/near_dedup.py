@@ -17,7 +17,7 @@ from math import log
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from closingbell.llm.components import connected_components
@@ -123,14 +123,25 @@ def _cell_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _confirmed(pairs: DataFrame, cells: DataFrame) -> DataFrame:
-    """The pairs (doc_id, leader) whose exact similarity is high enough."""
-    of_leader = cells.select(F.col("doc_id").alias("leader"), F.col("cells").alias("leader_cells"))
+    """The pairs (doc_id, leader) whose exact similarity is high enough.
+
+    Leaders are few; their shingles are stored first, so that Spark knows their size.
+    """
+    leaders = stored(pairs.select(F.col("leader").alias("doc_id")).distinct(), "leaders")
+    of_leader = stored(cells.join(leaders, "doc_id", "left_semi").select(
+        F.col("doc_id").alias("leader"), F.col("cells").alias("leader_cells")), "leader-shingles")
     common = F.size(F.array_intersect("cells", "leader_cells"))
     return (pairs.join(cells, "doc_id").join(of_leader, "leader")
             .where(common >= SIMILARITY * (F.size("cells") + F.size("leader_cells") - common))
             .select("doc_id", "leader"))
 
 
+def _can_be_alike(n_shared: Column, n_cells: Column, other_shared: Column, other_cells: Column) -> Column:
+    """Whether two texts are similar enough if they have in common all that either shares with any text."""
+    common = F.least(n_shared, other_shared)
+    return common >= SIMILARITY * (n_cells + other_cells - common)
+
+
 def _together(parts: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
@@ -143,10 +154,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     Texts without words are near-duplicates of nothing. Ids must be unique. Other
     columns of ``docs`` are ignored, whatever their names.
 
-    Within a band, all documents are compared with one leader. From then on those
-    outside the band's largest class are compared with the next four documents, then
-    sixteen, until they have joined that class or met every document of another one.
-    So a group of near-duplicates costs its size, not its square.
+    Shingles that no other candidate holds bound how alike a text can be to any
+    other, so heavily edited copies, which resemble nothing enough, are never compared.
+    Within a band, all documents are compared with one leader, the one with the least
+    text of its own. From then on those outside the band's largest class are compared
+    with the next four documents, then sixteen, until they have joined that class or
+    met every document of another one.
     """
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     signatures = stored(docs.mapInArrow(
@@ -157,25 +170,38 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                    .agg(F.min("doc_id").alias("first_id")), "equal-texts")
     firsts = signatures.join(equal.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
     members = firsts.select("doc_id", "n_cells", F.explode("bands").alias("band"))
-    shared_bands = stored(members.groupBy("band").agg(F.count("*").alias("n"), F.min("doc_id").alias("main"))
-                          .where("n > 1").drop("n"), "shared-bands")
+    shared_bands = stored(members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band"), "shared-bands")
     members = stored(members.join(shared_bands, "band"), "band-members")
     cells = stored(docs.join(stored(members.select("doc_id").distinct(), "candidates"), "doc_id", "left_semi")
                    .mapInArrow(_cell_rows, "doc_id long, cells array<long>"), "candidate-shingles")
+    own = stored(cells.select("doc_id", F.explode("cells").alias("cell"))
+                 .groupBy("cell").agg(F.count("*").alias("n"), F.min("doc_id").alias("doc_id")).where("n = 1")
+                 .groupBy("doc_id").agg(F.count("*").alias("n_own")), "own-shingles")
+    n_shared = F.col("n_cells") - F.coalesce("n_own", F.lit(0))
+    # Documents with the least text of their own come first.
+    members = stored(members.join(own, "doc_id", "left").where(n_shared >= SIMILARITY * F.col("n_cells"))
+                     .select("band", "doc_id", "n_cells", n_shared.alias("n_shared"),
+                             F.struct((1 - n_shared / F.col("n_cells")).alias("own"), "doc_id").alias("place")),
+                     "comparable-members")
+    mains = stored(members.groupBy("band").agg(F.count("*").alias("n"), F.min("place").alias("first")).where("n > 1")
+                   .select("band", F.col("first.doc_id").alias("main")), "first-leaders")
+    members = members.join(mains, "band")
     links = [signatures.where("n_cells > 0").join(equal, ["content", "content2"])
              .select("doc_id", F.col("first_id").alias("leader"))]
     compared, n_leaders = [], 1
     # ``main`` is the class that a band's other documents are held against; ``led`` marks past leaders.
     members = members.withColumn("class_id", F.col("doc_id")).withColumn("led", F.lit(False))
     while not members.isEmpty():
-        first = F.row_number().over(Window.partitionBy("band").orderBy("doc_id"))
-        leaders = stored(members.where("not led").withColumn("place", first).where(F.col("place") <= n_leaders)
-                         .select("band", F.col("doc_id").alias("leader"), F.col("n_cells").alias("leader_cells"),
-                                 F.col("class_id").alias("leader_class")), "band-leaders")
-        close_in_size = (F.least("n_cells", "leader_cells") >= SIMILARITY * F.greatest("n_cells", "leader_cells"))
+        number = F.row_number().over(Window.partitionBy("band").orderBy("place"))
+        leaders = stored(members.where("not led").withColumn("number", number).where(F.col("number") <= n_leaders)
+                         .select("band", F.col("place").alias("leader"), F.col("n_cells").alias("leader_cells"),
+                                 F.col("n_shared").alias("leader_shared"), F.col("class_id").alias("leader_class")),
+                         "band-leaders")
+        alike = _can_be_alike(*map(F.col, ("n_shared", "n_cells", "leader_shared", "leader_cells")))
         pairs = (members.where("class_id != main").join(leaders, "band")
-                 .where(close_in_size & (F.col("class_id") != F.col("leader_class")))
-                 .select(F.greatest("doc_id", "leader").alias("doc_id"), F.least("doc_id", "leader").alias("leader"))
+                 .where(alike & (F.col("class_id") != F.col("leader_class")))
+                 .select(F.greatest("place", "leader")["doc_id"].alias("doc_id"),
+                         F.least("place", "leader")["doc_id"].alias("leader"))
                  .distinct())
         if compared:  # in another band
             pairs = pairs.join(_together(compared), ["doc_id", "leader"], "left_anti")
@@ -185,10 +211,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         classes = stored(connected_components(_together(links[1:])), "near-classes")
         now = {c: classes.select(F.col("node").alias(c), F.col("component").alias(f"new_{c}")) for c in ("class_id", "main")}
         members = stored(
-            members.join(leaders.select("band", F.col("leader").alias("doc_id"), F.lit(True).alias("leads")),
+            members.join(leaders.select("band", F.col("leader.doc_id").alias("doc_id"), F.lit(True).alias("leads")),
                          ["band", "doc_id"], "left")
             .join(now["class_id"], "class_id", "left").join(now["main"], "main", "left")
-            .select("band", "doc_id", "n_cells", F.coalesce("new_main", "main").alias("main"),
+            .select("band", "doc_id", "n_cells", "n_shared", "place", F.coalesce("new_main", "main").alias("main"),
                     F.coalesce("new_class_id", "class_id").alias("class_id"),
                     (F.col("led") | F.col("leads").isNotNull()).alias("led")), "band-classes")
         if n_leaders == 1:  # all have met the only leader, so another class can still take its place
