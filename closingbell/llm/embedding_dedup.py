@@ -74,32 +74,13 @@ def _join(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
             root[:] = root[root]
 
 
-def embedding_links(vectors: DataFrame, min_cosine: float = 0.9, id_col: str = "vec_id",
-                    vector_col: str = "embedding") -> DataFrame:
-    """One row per row of ``vectors``: ``vec_id``, ``n_links``, ``component_id``, ``kept``.
-
-    ``n_links`` counts the other vectors of at least ``min_cosine``, and
-    ``component_id`` is the smallest id that links reach. Vectors that are null,
-    empty, zero or hold null or non-finite components link with nothing; so do
-    those of another length than most of the sample. Equal vectors are searched
-    once. Other columns are ignored, whatever their names.
-    """
-    spark = vectors.sparkSession
-    units = stored(vectors.select(F.col(id_col).cast("long"), vector_col).mapInArrow(
-        _unit_rows, "vec_id long, vector array<double>"), "unit-vectors")
-    distinct = stored(units.groupBy("vector").agg(F.min("vec_id").alias("first_id"), F.count("*").alias("n")),
-                      "distinct-vectors")
-    size = distinct.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
-    result = vectors.select(F.col(id_col).cast("long").alias("vec_id"))
-    if size is None:
-        return result.select("vec_id", F.lit(0).cast("long").alias("n_links"),
-                             F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
-    same_size = distinct.where(F.size("vector") == size["size"])
-    sample = same_size.orderBy(F.xxhash64("first_id")).limit(SAMPLE).select("vector").toArrow()
-    centres = _k_means(_matrix(sample.column("vector")), int(np.clip(np.sqrt(size["count"]), 1, MOST_LISTS)))
+def _links_of_length(vectors: DataFrame, length: int, count: int, min_cosine: float) -> DataFrame:
+    """``first_id``, ``n`` (links) and ``other`` (a vector reached) among ``count`` different vectors of one length."""
+    sample = vectors.orderBy(F.xxhash64("first_id")).limit(SAMPLE).select("vector").toArrow()
+    centres = _k_means(_matrix(sample.column("vector")), int(np.clip(np.sqrt(count), 1, MOST_LISTS)))
     if len(centres) > 1:  # neighbouring lists get neighbouring numbers, along the widest direction
         centres = centres[np.argsort(centres @ np.linalg.svd(centres - centres.mean(axis=0), full_matrices=False)[2][0])]
-    shared = spark.sparkContext.broadcast(centres)
+    shared = vectors.sparkSession.sparkContext.broadcast(centres)
     reach = np.sqrt(max(0.0, 2 - 2 * min_cosine)) + SLACK
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -110,16 +91,16 @@ def embedding_links(vectors: DataFrame, min_cosine: float = 0.9, id_col: str = "
                     [pa.array(away.argmin(axis=1), pa.int32()), pa.array(np.sqrt(away.min(axis=1))), *batch.columns],
                     ["list", "away", *batch.schema.names])
 
-    indexed = stored(same_size.select("first_id", "n", "vector").mapInArrow(
+    indexed = stored(vectors.select("first_id", "n", "vector").mapInArrow(
         index, "list int, away double, first_id long, n long, vector array<double>"), "vector-index")
     # One row per list: at most MOST_LISTS.
     radius, counts = np.full(len(centres), -np.inf), np.zeros(len(centres), np.int64)
     for r in indexed.groupBy("list").agg(F.max("away").alias("radius"), F.count("*").alias("n")).collect():
         radius[r.list], counts[r.list] = r.radius, r.n
     # The lists stand in a row that is cut into blocks; a long list spans several.
-    block_size = max(1, min(-(-size["count"] // LEAST_BLOCKS), BLOCK_VALUES // size["size"]))
+    block_size = max(1, min(-(-count // LEAST_BLOCKS), BLOCK_VALUES // length))
     starts = np.cumsum(counts) - counts
-    blocks = np.arange((size["count"] - 1) // block_size + 1)
+    blocks = np.arange((count - 1) // block_size + 1)
     holds = ((starts // block_size)[:, None] <= blocks) & (blocks <= ((starts + counts - 1) // block_size)[:, None])
     holds = (holds & (counts > 0)[:, None]).astype(np.float32)
 
@@ -142,11 +123,11 @@ def embedding_links(vectors: DataFrame, min_cosine: float = 0.9, id_col: str = "
         """Every linked vector with its number of links here and one vector that they lead to."""
         own, ids, copies = (met.column(name).to_numpy() for name in ("own", "first_id", "n"))
         low, high = (np.flatnonzero(own == block.as_py()) for block in key)
-        vectors = _matrix(met.column("vector"))
-        others, n_links, root = vectors[high].T, np.zeros(len(ids)), np.arange(len(ids))
+        units = _matrix(met.column("vector"))
+        others, n_links, root = units[high].T, np.zeros(len(ids)), np.arange(len(ids))
         step = max(1, COMPARED // max(1, len(high)))
         for part in (low[i:i + step] for i in range(0, len(low), step)):
-            a, b = np.nonzero(vectors[part] @ others >= min_cosine)
+            a, b = np.nonzero(units[part] @ others >= min_cosine)
             a, b = part[a], high[b]
             if key[0] == key[1]:
                 a, b = a[a < b], b[a < b]
@@ -156,10 +137,35 @@ def embedding_links(vectors: DataFrame, min_cosine: float = 0.9, id_col: str = "
         linked = n_links > 0
         return pa.table({"first_id": ids[linked], "n": n_links[linked].astype(np.int64), "other": ids[root[linked]]})
 
-    links = stored(
+    return stored(
         indexed.select("list", "first_id", "n", "vector").mapInArrow(
             meetings, "low int, high int, own int, first_id long, n long, vector array<double>")
         .groupBy("low", "high").applyInArrow(compare, "first_id long, n long, other long"), "vector-links")
+
+
+def embedding_links(vectors: DataFrame, min_cosine: float = 0.9, id_col: str = "vec_id",
+                    vector_col: str = "embedding") -> DataFrame:
+    """One row per row of ``vectors``: ``vec_id``, ``n_links``, ``component_id``, ``kept``.
+
+    ``n_links`` counts the other vectors of at least ``min_cosine``, and
+    ``component_id`` is the smallest id that links reach. Vectors that are null,
+    empty, zero or hold null or non-finite components link with nothing, and vectors
+    link only with those of their own length. Equal vectors are searched once. Rows
+    that share an id are one vector, the smallest where they differ, and rows without
+    an id link with nothing. Other columns are ignored, whatever their names.
+    """
+    units = stored(vectors.select(F.col(id_col).cast("long"), vector_col).dropna().mapInArrow(
+        _unit_rows, "vec_id long, vector array<double>").groupBy("vec_id").agg(F.min("vector").alias("vector")),
+        "unit-vectors")
+    distinct = stored(units.groupBy("vector").agg(F.min("vec_id").alias("first_id"), F.count("*").alias("n")),
+                      "distinct-vectors")
+    result = vectors.select(F.col(id_col).cast("long").alias("vec_id"))
+    # One row per length of vectors; a vector alone in its length needs no search.
+    lengths = distinct.groupBy(F.size("vector").alias("length")).agg(F.count("*").alias("n")).where("n > 1").collect()
+    links = distinct.sparkSession.createDataFrame([], "first_id long, n long, other long")
+    for length, count in lengths:
+        links = links.unionByName(
+            _links_of_length(distinct.where(F.size("vector") == length), length, count, min_cosine))
     linked = links.groupBy("first_id").agg(F.sum("n").alias("n_others"))
     classes = connected_components(links.select("first_id", "other"))
     groups = stored(

@@ -59,3 +59,13 @@ def test_odd_vectors(spark):
     assert len(got) == len(rows) and {tuple(r) for r in got} == by_all_pairs(rows)
     assert embedding_links(df.where("false")).count() == 0
     assert embedding_links(df.where("vec_id < 7")).where("kept and n_links = 0").count() == 6
+
+
+def test_lengths_and_repeated_ids(spark):
+    # Made up for the test: two short vectors among longer ones, repeated rows, an id with two vectors, rows without id.
+    rows = [(1, [1.0, 0.0]), (2, [1.0, 0.1]), (3, [1.0, 0.0, 0.0]), (4, [1.0, 0.1, 0.0]), (5, [0.0, 0.0, 1.0]),
+            (4, [1.0, 0.1, 0.0]), (4, [1.0, 0.1, 0.0]), (6, [0.0, 1.0, 0.0]), (6, [0.0, 0.1, 1.0]), (None, [1.0, 0.0]), (7, [2.0])]
+    got = embedding_links(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert sorted((tuple(r) for r in got), key=str) == sorted([
+        (1, 1, 1, True), (2, 1, 1, False), (3, 1, 3, True), *[(4, 1, 3, False)] * 3, (5, 1, 5, True),
+        *[(6, 1, 5, False)] * 2, (None, 0, None, True), (7, 0, 7, True)], key=str)
