@@ -5,17 +5,18 @@ bar and, for some keys, a second version with other values. Clean bars drop
 rows without a date or symbol, collapse identical rows and drop keys whose
 versions conflict, since there is no way to tell which one is right.
 
-The work is one hash aggregate on the bar key with per-column min, max and
-non-NULL counts. It aggregates partially on the map side, so a key repeated
-millions of times (a re-sent file, a hot symbol) is collapsed before the
-shuffle and never lands whole on one task.
+The stored rows are dealt out once, by (xchange, symbol), and each listing's
+rows are sorted by date. Equal keys then stand side by side, so telling whether
+their rows agree takes no table in memory, and what follows (windows and sums
+over a listing) finds its rows in place and in order. Rows travel as they are
+stored: nearly every key is there once, so that collapsing them before the
+shuffle would take much memory and save nothing. Repeats of a key compress well
+and pass through one after the other.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from closingbell.schemas import BAR_COLUMNS, BAR_KEY, BAR_VALUES
@@ -26,28 +27,18 @@ def keyed_bars(bars: DataFrame) -> DataFrame:
     return bars.where(F.col("trade_date").isNotNull() & F.col("symbol").isNotNull())
 
 
-def _version_summary(bars: DataFrame) -> tuple[DataFrame, Column]:
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for c in BAR_VALUES:
-        aggs += [F.min(c).alias(f"_min_{c}"), F.max(c).alias(f"_max_{c}"),
-                 F.count(c).alias(f"_n_{c}")]
-    summary = keyed_bars(bars).groupBy(*BAR_KEY).agg(*aggs)
-    # All rows of a key are equal (NULL equal to NULL) exactly when, for each
-    # column, the values are all NULL or all present with one distinct value.
-    single = reduce(lambda a, b: a & b, [
-        (F.col(f"_n_{c}") == 0)
-        | ((F.col(f"_n_{c}") == F.col("_rows")) & (F.col(f"_min_{c}") == F.col(f"_max_{c}")))
-        for c in BAR_VALUES
-    ])
-    return summary, single
+def _listing_bars(bars: DataFrame) -> DataFrame:
+    """Keyed bars with all rows of a listing, an exchange's symbol, in one partition."""
+    return keyed_bars(bars).select(*BAR_COLUMNS).repartition("xchange", "symbol")
 
 
 def clean_bars(bars: DataFrame) -> DataFrame:
     """One row per key whose stored rows all agree; columns unchanged."""
-    summary, single = _version_summary(bars)
-    return summary.where(single).select(
-        *[F.col(f"_min_{c}").alias(c) if c in BAR_VALUES else F.col(c) for c in BAR_COLUMNS]
-    )
+    # Rows agree, NULL equal to NULL, exactly when the smallest is also the largest.
+    versions = _listing_bars(bars).groupBy(*BAR_KEY).agg(
+        F.min(F.struct(*BAR_VALUES)).alias("_least"), F.max(F.struct(*BAR_VALUES)).alias("_most"))
+    return versions.where(F.col("_least").eqNullSafe(F.col("_most"))).select(
+        *[F.col(f"_least.{c}").alias(c) if c in BAR_VALUES else F.col(c) for c in BAR_COLUMNS])
 
 
 def active_bars(bars: DataFrame) -> DataFrame:
@@ -57,9 +48,10 @@ def active_bars(bars: DataFrame) -> DataFrame:
 
 def conflicting_bars(bars: DataFrame) -> DataFrame:
     """Quarantine: every stored row of each key whose versions conflict."""
-    summary, single = _version_summary(bars)
-    bad_keys = summary.where(~single).select(*BAR_KEY)
-    return keyed_bars(bars).join(bad_keys, BAR_KEY, "left_semi").select(*BAR_COLUMNS)
+    key = Window.partitionBy(*BAR_KEY)
+    versions = _listing_bars(bars).withColumns({
+        "_least": F.min(F.struct(*BAR_VALUES)).over(key), "_most": F.max(F.struct(*BAR_VALUES)).over(key)})
+    return versions.where(~F.col("_least").eqNullSafe(F.col("_most"))).select(*BAR_COLUMNS)
 
 
 def bar_key_duplicates(bars: DataFrame) -> DataFrame:
