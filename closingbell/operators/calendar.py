@@ -6,8 +6,8 @@ printed are not trading days. The "N-day" windows of the statistics start at
 an anchor: the latest trading day on or before ``T - k`` calendar days, among
 the trading days from ``T - 370`` on, or ``T - k`` itself when there is none.
 
-Calendars are tiny (exchanges x days), so every join against one is a
-broadcast that adaptive execution picks after measuring it.
+Calendars are tiny (exchanges x days), so every join of bars against one is a
+broadcast: the bars stay where cleaning has put them.
 """
 
 from __future__ import annotations
@@ -109,7 +109,7 @@ def symbol_gaps(bars: DataFrame, xchange: str | None = None) -> DataFrame:
     """Runs of the exchange's trading days a symbol skipped between two of its bars.
 
     Each trading day gets its number within the exchange's calendar (a small
-    table, joined as a broadcast after it is measured); a symbol's bars,
+    table, joined as a broadcast); a symbol's bars,
     ordered by date, skipped ``n`` days wherever consecutive numbers differ by
     ``n + 1``. One row per gap: the first and last skipped day and how many.
     """
@@ -118,7 +118,7 @@ def symbol_gaps(bars: DataFrame, xchange: str | None = None) -> DataFrame:
     numbered = calendar_from_active(active).withColumn(
         "day_no", F.row_number().over(Window.partitionBy("xchange").orderBy("trade_date")))
     per_bar = active.select("xchange", "symbol", "trade_date").join(
-        numbered, ["xchange", "trade_date"])
+        F.broadcast(numbered), ["xchange", "trade_date"])
     w = Window.partitionBy("xchange", "symbol").orderBy("day_no")
     gaps = per_bar.select(
         "xchange", "symbol", "day_no", F.lag("day_no").over(w).alias("prev_no")
@@ -129,7 +129,7 @@ def symbol_gaps(bars: DataFrame, xchange: str | None = None) -> DataFrame:
                                F.col("trade_date").alias("last_missing"))
     return (gaps.withColumn("first_no", F.col("prev_no") + 1)
             .withColumn("last_no", F.col("day_no") - 1)
-            .join(first_day, ["xchange", "first_no"])
-            .join(last_day, ["xchange", "last_no"])
+            .join(F.broadcast(first_day), ["xchange", "first_no"])
+            .join(F.broadcast(last_day), ["xchange", "last_no"])
             .select("xchange", "symbol", "first_missing", "last_missing",
                     (F.col("day_no") - F.col("prev_no") - 1).cast("bigint").alias("missing_days")))

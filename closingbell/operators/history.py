@@ -15,9 +15,9 @@ No window is added up again from bar to bar:
 
 The windows are partitioned by (xchange, symbol). After cleaning, a partition
 holds at most one bar per day of history, so even the busiest symbol stays a
-few thousand rows per task. The per-date anchors come from the exchange
-calendar, which is small and joins as a broadcast after adaptive execution
-measures it.
+few thousand rows per task. Cleaning leaves the bars dealt out and sorted that
+way; the per-date anchors come from the exchange calendar, which is small and
+joins as a broadcast, so that the bars stay in place.
 """
 
 from __future__ import annotations
@@ -42,8 +42,15 @@ AVERAGES = {49: CLOSES, 199: CLOSES}
 
 
 def _symbol_days():
-    """A symbol's bars on one exchange, ordered by day number."""
-    return Window.partitionBy("xchange", "symbol").orderBy(F.unix_date("trade_date"))
+    """A symbol's bars on one exchange, in the order in which cleaning leaves them."""
+    return Window.partitionBy("xchange", "symbol").orderBy("trade_date")
+
+
+def _last_bar(k: int, columns: list[str]) -> Column:
+    """The columns named of the symbol's last bar on or before T - k."""
+    # Written in SQL, where a range of days may go by the date itself.
+    return F.expr(f"last(struct({', '.join(columns)})) over (partition by xchange, symbol order by trade_date "
+                  f"range between unbounded preceding and {k} preceding)")
 
 
 def _totals(*columns: str) -> dict[str, Column]:
@@ -79,8 +86,7 @@ def with_look_backs(active: DataFrame, before: dict[int, list[str]], totals: tup
         before = before | {YEAR: [*before.get(YEAR, []), "_block", "low", "high", "_low_after", "_high_after"]}
     running = active.withColumns(_totals(*totals) | (_block_extremes() if extremes else {})) if totals or extremes else active
     looked = running.withColumns({
-        f"_before_{k}": F.last(F.struct("trade_date", *columns)).over(
-            _symbol_days().rangeBetween(Window.unboundedPreceding, -k)) for k, columns in before.items()})
+        f"_before_{k}": _last_bar(k, ["trade_date", *columns]) for k, columns in before.items()})
     return looked.withColumns({
         f"_on_anchor_{k}": F.coalesce(F.col(f"_before_{k}.trade_date") == F.col(f"anchor_{k}"), F.lit(False))
         for k in before})
@@ -150,7 +156,7 @@ def active_with_anchors(bars: DataFrame, xchange: str | None = None,
     active = active_bars(scoped)
     anchors = anchors_history(calendar_from_active(active)).select(
         "xchange", "trade_date", *ANCHOR_COLUMNS)
-    return active.join(anchors, ["xchange", "trade_date"])
+    return active.join(F.broadcast(anchors), ["xchange", "trade_date"])
 
 
 def moving_averages_history(bars: DataFrame, xchange: str | None = None) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import pytest
 
-from closingbell.operators import cleaning, monthly, periods
+from closingbell.operators import calendar, cleaning, history, monthly, periods
 
 
 def _shuffles(df) -> list[str]:
@@ -40,3 +40,8 @@ def test_sums_over_a_listing_move_the_bars_once(bars, job):
 def test_no_table_of_keys_is_held_before_the_shuffle(bars):
     plan = cleaning.clean_bars(bars)._jdf.queryExecution().executedPlan().toString()
     assert "Aggregate" not in plan[plan.index("Exchange"):]
+
+
+@pytest.mark.parametrize("job", [history.change_52w_history, history.moving_averages_history, calendar.symbol_gaps])
+def test_calendars_come_to_the_bars(bars, job):
+    assert "SortMergeJoin" not in job(bars)._jdf.queryExecution().executedPlan().toString()
