@@ -20,6 +20,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from closingbell.schemas import BAR_COLUMNS, BAR_KEY, BAR_VALUES
+from closingbell.session import stored_bytes
+
+TASK_BYTES = 4 << 20  # of stored Parquet: 300,000 bars, or a million that compress well; a task sorts those in some 130 MB
 
 
 def keyed_bars(bars: DataFrame) -> DataFrame:
@@ -27,9 +30,19 @@ def keyed_bars(bars: DataFrame) -> DataFrame:
     return bars.where(F.col("trade_date").isNotNull() & F.col("symbol").isNotNull())
 
 
+def by_listing(rows: DataFrame) -> DataFrame:
+    """``rows`` with all those of a listing, an exchange's symbol, in one partition.
+
+    Large tables get more partitions than the session's shuffles have, so that a
+    task sorts what it holds in memory however large the table is.
+    """
+    needed = stored_bytes(rows) // TASK_BYTES
+    usual = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(*([needed] if needed > usual else []), "xchange", "symbol")
+
+
 def _listing_bars(bars: DataFrame) -> DataFrame:
-    """Keyed bars with all rows of a listing, an exchange's symbol, in one partition."""
-    return keyed_bars(bars).select(*BAR_COLUMNS).repartition("xchange", "symbol")
+    return by_listing(keyed_bars(bars).select(*BAR_COLUMNS))
 
 
 def clean_bars(bars: DataFrame) -> DataFrame:
