@@ -7,7 +7,7 @@ from decimal import Decimal
 
 import pytest
 
-from closingbell.operators import cleaning
+from closingbell.operators import cleaning, reconcile
 from closingbell.schemas import BAR_SCHEMA
 from closingbell.session import stored_bytes
 
@@ -29,3 +29,11 @@ def test_partitions_follow_the_stored_size(spark, bars):
     assert clean.count() == 360
     assert clean.rdd.getNumPartitions() >= 20 > int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert cleaning.clean_bars(spark.createDataFrame([], BAR_SCHEMA)).count() == 0  # a table of unknown size
+
+
+def test_symbols_of_unfinished_runs_stay_with_their_listing(spark, bars):
+    stats = bars.limit(0).select("xchange", "trade_date", "symbol")
+    found = reconcile.unfinished_runs(bars, stats.selectExpr("*", "1L version"), stats)
+    assert {(r.status, r.expected_rows) for r in found.collect()} == {("not_stored", 40)}
+    above_union = found._jdf.queryExecution().optimizedPlan().toString().split("Union")[0]
+    assert "RepartitionByExpression [xchange" in above_union
