@@ -25,16 +25,12 @@ def _new_low() -> Column:
     return F.col("low") < history.earlier_extreme("low")
 
 
-def price_signals_history(bars: DataFrame, xchange: str | None = None) -> DataFrame:
-    """One row per traded bar and signal: ``new_high``, ``new_low``, ``cross_up``, ``cross_down``.
-
-    A high or low must pass every earlier one since anchor_365. A crossing compares
-    the averages with the latest earlier bar on which they differed, however old.
-    """
+def _bars_with_signals(bars: DataFrame, xchange: str | None) -> DataFrame:
+    """Every traded bar with its open, its close and the array of its signals."""
     active = history.active_with_anchors(bars, xchange)
     rows = history.with_look_backs(active, history.AVERAGES, ("close",), extremes=True)
     above = history.moving_avg(49) - history.moving_avg(199)
-    rows = rows.select("xchange", "symbol", "trade_date", "close", _new_high().alias("new_high"),
+    rows = rows.select("xchange", "symbol", "trade_date", "open", "close", _new_high().alias("new_high"),
                        _new_low().alias("new_low"), F.when(above != 0, F.signum(above)).alias("side"))
     earlier_side = F.last("side", ignorenulls=True).over(_listing().rowsBetween(Window.unboundedPreceding, -1))
     turned = F.col("side") != F.col("earlier_side")
@@ -42,7 +38,17 @@ def price_signals_history(bars: DataFrame, xchange: str | None = None) -> DataFr
              "cross_up": turned & (F.col("side") > 0), "cross_down": turned & (F.col("side") < 0)}
     signals = F.array_compact(F.array(*[F.when(applies, F.lit(name)) for name, applies in found.items()]))
     return rows.withColumn("earlier_side", earlier_side).select(
-        "xchange", "symbol", "trade_date", F.explode(signals).alias("signal"), "close")
+        "xchange", "symbol", "trade_date", "open", "close", signals.alias("signals"))
+
+
+def price_signals_history(bars: DataFrame, xchange: str | None = None) -> DataFrame:
+    """One row per traded bar and signal: ``new_high``, ``new_low``, ``cross_up``, ``cross_down``.
+
+    A high or low must pass every earlier one since anchor_365. A crossing compares
+    the averages with the latest earlier bar on which they differed, however old.
+    """
+    return _bars_with_signals(bars, xchange).select(
+        "xchange", "symbol", "trade_date", F.explode("signals").alias("signal"), "close")
 
 
 def market_breadth_history(bars: DataFrame, xchange: str | None = None) -> DataFrame:
@@ -64,14 +70,12 @@ def crossover_trades(bars: DataFrame, xchange: str | None = None) -> DataFrame:
     An order is carried out at the listing's next open above 0. Trades without an
     exit so far have no return; signals that no bar follows yet are left out.
     """
-    crossings = price_signals_history(bars, xchange).where("signal like 'cross_%'").select(
-        "xchange", "symbol", "trade_date", "signal")
-    active = history.active_bars(bars if xchange is None else bars.where(F.col("xchange") == xchange))
     # The next open, looked up from the last bar backwards.
     later = Window.partitionBy("xchange", "symbol").orderBy(F.desc("trade_date")).rowsBetween(Window.unboundedPreceding, -1)
     fill = F.when(F.col("open") > 0, F.struct("trade_date", F.col("open").alias("price")))
-    opens = active.select("xchange", "symbol", "trade_date", F.last(fill, ignorenulls=True).over(later).alias("fill"))
-    orders = crossings.join(opens, ["xchange", "symbol", "trade_date"])
+    orders = (_bars_with_signals(bars, xchange).withColumn("fill", F.last(fill, ignorenulls=True).over(later))
+              .select("xchange", "symbol", "trade_date", "fill", F.explode("signals").alias("signal"))
+              .where("signal like 'cross_%'"))
     # Upward and downward crossings of a listing take turns.
     sale = F.lead("fill").over(_listing())
     trades = orders.withColumn("sale", sale).where("signal = 'cross_up' and fill is not null")

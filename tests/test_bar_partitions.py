@@ -7,7 +7,7 @@ from decimal import Decimal
 
 import pytest
 
-from closingbell.operators import cleaning, reconcile
+from closingbell.operators import cleaning, reconcile, signals
 from closingbell.schemas import BAR_SCHEMA
 from closingbell.session import stored_bytes
 
@@ -37,3 +37,9 @@ def test_symbols_of_unfinished_runs_stay_with_their_listing(spark, bars):
     assert {(r.status, r.expected_rows) for r in found.collect()} == {("not_stored", 40)}
     above_union = found._jdf.queryExecution().optimizedPlan().toString().split("Union")[0]
     assert "RepartitionByExpression [xchange" in above_union
+
+
+def test_trades_need_no_join_of_all_bars(bars):
+    trades = signals.crossover_trades(bars)
+    # The one join brings the calendar's anchors to the bars.
+    assert trades._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 1
