@@ -31,6 +31,15 @@ def test_partitions_follow_the_stored_size(spark, bars):
     assert cleaning.clean_bars(spark.createDataFrame([], BAR_SCHEMA)).count() == 0  # a table of unknown size
 
 
+def test_reading_tasks_never_sort_what_they_deal_out(spark, bars, monkeypatch):
+    # With more partitions than this, Spark holds and sorts all rows of a reading task.
+    unsorted = int(spark.sparkContext.getConf().get("spark.shuffle.sort.bypassMergeThreshold", "200"))
+    monkeypatch.setattr(cleaning, "TASK_BYTES", max(1, stored_bytes(bars) // (5 * unsorted)))
+    clean = cleaning.clean_bars(bars)
+    assert clean.rdd.getNumPartitions() == unsorted
+    assert clean.count() == 360
+
+
 def test_symbols_of_unfinished_runs_stay_with_their_listing(spark, bars):
     stats = bars.limit(0).select("xchange", "trade_date", "symbol")
     found = reconcile.unfinished_runs(bars, stats.selectExpr("*", "1L version"), stats)
