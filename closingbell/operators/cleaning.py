@@ -33,15 +33,15 @@ def keyed_bars(bars: DataFrame) -> DataFrame:
 def by_listing(rows: DataFrame) -> DataFrame:
     """``rows`` with all those of a listing, an exchange's symbol, in one partition.
 
-    Large tables get more partitions than the session's shuffles have, so that a
-    task sorts what it holds in memory. They get at most as many as Spark writes
+    Large tables get a number of partitions that follows their size, so that a task
+    sorts what it holds in memory. Without a number, Spark would merge the session's
+    partitions into some of 64 MB, which hold millions of bars. They get at most as many as Spark writes
     straight to files (``spark.shuffle.sort.bypassMergeThreshold``): with one more,
     each reading task would hold and sort all the rows it deals out.
     """
     unsorted = int(rows.sparkSession.sparkContext.getConf().get("spark.shuffle.sort.bypassMergeThreshold", "200"))
     needed = min(stored_bytes(rows) // TASK_BYTES, unsorted)
-    usual = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(*([needed] if needed > usual else []), "xchange", "symbol")
+    return rows.repartition(*([needed] if needed > 1 else []), "xchange", "symbol")
 
 
 def _listing_bars(bars: DataFrame) -> DataFrame:

@@ -52,3 +52,9 @@ def test_trades_need_no_join_of_all_bars(bars):
     trades = signals.crossover_trades(bars)
     # The one join brings the calendar's anchors to the bars.
     assert trades._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 1
+
+
+def test_partitions_follow_the_size_below_the_usual_number_too(spark, bars, monkeypatch):
+    monkeypatch.setattr(cleaning, "TASK_BYTES", stored_bytes(bars) // 3)
+    assert int(spark.conf.get("spark.sql.shuffle.partitions")) >= 3
+    assert cleaning.clean_bars(bars).rdd.getNumPartitions() == 3  # not merged into one
