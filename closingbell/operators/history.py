@@ -11,7 +11,9 @@ No window is added up again from bar to bar:
 * sums and counts are differences of running totals, here and at the bar before;
 * highs and lows come from running extremes inside fixed blocks of k days. T - k
   lies in the block before T's, so a window is the start of one block, up to T,
-  and the end of the other, after the bar before.
+  and the end of the other, after the bar before. Extremes carry the number of
+  their block, so that a running extreme over the whole listing starts anew with
+  each block. One pass goes backwards, all others forwards: bars are sorted twice.
 
 The windows are partitioned by (xchange, symbol). After cleaning, a partition
 holds at most one bar per day of history, so even the busiest symbol stays a
@@ -62,15 +64,37 @@ def _totals(*columns: str) -> dict[str, Column]:
             | {f"_{c}_count": F.count(c).over(so_far) for c in columns})
 
 
-def _block_extremes() -> dict[str, Column]:
-    """Lows and highs of the bars ahead of a bar and after it in its block, and of the whole block before."""
-    in_block = Window.partitionBy("xchange", "symbol", "_block")
-    ahead = in_block.orderBy("trade_date").rowsBetween(Window.unboundedPreceding, -1)
-    after = in_block.orderBy(F.desc("trade_date")).rowsBetween(Window.unboundedPreceding, -1)
-    # This frame changes only from block to block.
-    last_block = Window.partitionBy("xchange", "symbol").orderBy("_block").rangeBetween(-1, -1)
-    return {f"_{c}_{name}": extreme(c).over(frame) for c, extreme in (("low", F.min), ("high", F.max))
-            for name, frame in (("ahead", ahead), ("after", after), ("last_block", last_block))}
+def _with_later_extremes(active: DataFrame) -> DataFrame:
+    """Adds ``_low_after`` and ``_high_after``: the extremes of the bars after a bar in its block."""
+    later = Window.partitionBy("xchange", "symbol").orderBy(F.desc("trade_date")).rowsBetween(Window.unboundedPreceding, -1)
+    nearest = {"low": F.min(_in_block("low", F.col("_block"))), "high": F.max(_in_block("high", -F.col("_block")))}
+    return active.withColumns({f"_{c}_after": extreme.over(later) for c, extreme in nearest.items()}).withColumns(
+        {f"_{c}_after": _if_block(f"_{c}_after", F.col("_block") * sign, c) for c, sign in (("low", 1), ("high", -1))})
+
+
+def _with_earlier_extremes(rows: DataFrame) -> DataFrame:
+    """Adds the extremes of the bars ahead of a bar in its block, and of the whole block before."""
+    ahead, so_far = (_symbol_days().rowsBetween(Window.unboundedPreceding, end) for end in (-1, 0))
+    latest = {"low": F.min(_in_block("low", -F.col("_block"))), "high": F.max(_in_block("high", F.col("_block")))}
+    rows = rows.withColumns({f"_{c}_latest": extreme.over(ahead) for c, extreme in latest.items()})
+    blocks = {"low": -F.col("_block"), "high": F.col("_block")}
+    # Where a block begins, the bars ahead still give the extreme of the whole block before.
+    begun = {f"_{c}_begun": F.last(F.when(F.col(f"_{c}_latest.block") != block, F.col(f"_{c}_latest")), ignorenulls=True).over(so_far)
+             for c, block in blocks.items()}
+    one_before = {"low": 1 - F.col("_block"), "high": F.col("_block") - 1}
+    return rows.withColumns(begun).withColumns(
+        {f"_{c}_ahead": _if_block(f"_{c}_latest", blocks[c], c) for c in blocks}
+        | {f"_{c}_last_block": _if_block(f"_{c}_begun", one_before[c], c) for c in blocks}).drop(
+        *[f"_{c}_{name}" for c in blocks for name in ("latest", "begun")])
+
+
+def _in_block(c: str, block: Column) -> Column:
+    """A value behind the number of its block: the extreme of such pairs is that of the first block by this number."""
+    return F.when(F.col(c).isNotNull(), F.struct(block.alias("block"), F.col(c)))
+
+
+def _if_block(pair: str, block: Column, c: str) -> Column:
+    return F.when(F.col(f"{pair}.block") == block, F.col(f"{pair}.{c}"))
 
 
 def with_look_backs(active: DataFrame, before: dict[int, list[str]], totals: tuple[str, ...] = (),
@@ -84,7 +108,8 @@ def with_look_backs(active: DataFrame, before: dict[int, list[str]], totals: tup
     if extremes:
         active = active.withColumn("_block", F.floor(F.unix_date("trade_date") / YEAR))
         before = before | {YEAR: [*before.get(YEAR, []), "_block", "low", "high", "_low_after", "_high_after"]}
-    running = active.withColumns(_totals(*totals) | (_block_extremes() if extremes else {})) if totals or extremes else active
+        active = _with_earlier_extremes(_with_later_extremes(active))
+    running = active.withColumns(_totals(*totals)) if totals else active
     looked = running.withColumns({
         f"_before_{k}": _last_bar(k, ["trade_date", *columns]) for k, columns in before.items()})
     return looked.withColumns({
