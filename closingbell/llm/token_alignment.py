@@ -29,6 +29,7 @@ TEXT_BYTES = 1 << 20   # text whose alignments are held at a time
 PIECE_CHARS = 1 << 18  # of a long text that are aligned at a time
 MARKS = ",|;"          # between ids of one side of a group, its sides, and groups
 SPACE_MARK = "▁"       # how sentencepiece writes a space
+FREQUENT_PAIRS = 1 << 18  # pairs whose counts every task gets, at most
 B_BITS = 32            # a pair of ids is one number: A's id, then B's in so many bits
 
 
@@ -161,12 +162,27 @@ def pair_counts(aligned: DataFrame) -> DataFrame:
     return counts.withColumn("best", F.col("count") == F.max("count").over(of_b))
 
 
+def _frequent_from(counts: DataFrame, most: int) -> int:
+    """The smallest power of two that at most ``most`` pairs reach with their count."""
+    sizes = counts.groupBy(F.length(F.bin("count")).alias("bits")).agg(F.count("*").alias("n")).orderBy(F.desc("bits")).collect()
+    bits = 63  # no count is that long
+    for size in sizes:
+        most -= size.n
+        if most < 0:
+            break
+        bits = size.bits
+    return 2 ** (bits - 1)
+
+
 def with_link_counts(aligned: DataFrame) -> DataFrame:
     """The rows of ``align_tokens`` without ``pairs`` and ``times`` but with sums over their links: ``n_links``, ``n_best`` (links whose pair is
     ``best``, see ``pair_counts``) and ``count_sum`` (the counts of their pairs)."""
     counts = stored(pair_counts(aligned), "pair-counts")  # so that its size decides how it is joined
     held = aligned.select("row", F.inline(F.arrays_zip("pairs", "times"))).withColumnRenamed("pairs", "pair")
-    sums = held.join(counts, "pair").groupBy("row").agg(
+    # A few pairs make up most links. Theirs are summed where they are, only the others are dealt out.
+    frequent = F.broadcast(stored(counts.where(F.col("count") >= _frequent_from(counts, FREQUENT_PAIRS)), "frequent-pairs"))
+    looked_up = [held.join(frequent, "pair"), held.join(frequent, "pair", "left_anti").join(counts, "pair")]
+    sums = looked_up[0].unionByName(looked_up[1]).groupBy("row").agg(
         F.sum("times").alias("n_links"), F.sum(F.when(F.col("best"), F.col("times")).otherwise(0)).alias("n_best"),
         F.sum(F.col("times") * F.col("count")).alias("count_sum"))
     zero = F.lit(0).cast("long")

@@ -85,3 +85,11 @@ def test_no_tokens(spark, tmp_path, rows):
     found = jobs.run_token_alignment(spark, str(tmp_path)).collect()
     assert {f.doc_id for f in found} == {doc_id for doc_id, _ in rows} and len(found) == len(rows)
     assert all(tuple(f)[1:] == (0, 0, 0, 0, 0, 0, "") for f in found)
+
+
+@pytest.mark.parametrize("most", [0, 40])
+def test_rare_pairs_count_like_frequent_ones(spark, tmp_path, monkeypatch, most):
+    monkeypatch.setattr(token_alignment, "FREQUENT_PAIRS", most)
+    rows = [(i, text) for i, text in enumerate([*ODD_TEXTS, *ODD_TEXTS[:3], "Hello  world"])]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    assert sorted(map(tuple, jobs.run_token_alignment(spark, str(tmp_path)).collect())) == plain_alignment(rows)
