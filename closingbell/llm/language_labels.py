@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from closingbell.llm.text_arrays import mixed
+from closingbell.llm.text_arrays import mixed, slices_by_bytes
 
 UNKNOWN = "und"
 TRAINING_DOCS = 100      # distinct labelled texts of each language that the weights are fitted on, at most
@@ -27,7 +27,7 @@ ROUNDS, RATE, DECAY = 40, 0.3, 1e-4
 SWITCH_WORDS = 40        # words of one language in a row when switches are taught
 LEXICON_MIN = 3          # occurrences that bring a word into the lexicon
 FEATURES = 1 << 16       # hashed affix and n-gram features
-SLICE = 1_000            # texts handled at once
+TEXT_BYTES = 1 << 20     # text handled at a time, since its words and letters take many times its memory
 
 
 @lru_cache(maxsize=1)
@@ -194,6 +194,28 @@ def learn_languages(labelled: DataFrame, text_col: str = "text", lang_col: str =
     return fit([r.text for r in rows], [r.lang for r in rows])
 
 
+def _labelled(model: LanguageModel, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    names = np.array([*model.langs, UNKNOWN])
+    for whole in batches:
+        for batch in slices_by_bytes(whole, 1, TEXT_BYTES):
+            words, n = word_features(batch.column(1).to_pylist()), batch.num_rows
+            found = model.probabilities(words) if len(names) > 1 else np.zeros((len(words), 1))
+            row = words.row[:len(found)]
+            sums = np.array([np.bincount(row, p, n) for p in found.T]).reshape(-1, n)
+            counts = np.bincount(row, minlength=n)
+            best = np.where(counts > 0, sums.argmax(axis=0) if len(sums) else 0, len(names) - 1)
+            score = (sums.max(axis=0) if len(sums) else np.zeros(n)) / np.maximum(counts, 1)
+            lang = found.argmax(axis=1) if len(found) else np.empty(0, int)
+            new = np.flatnonzero((np.diff(lang, prepend=-1) != 0) | (np.diff(row, prepend=-1) != 0))
+            offsets = np.searchsorted(row[new], np.arange(n + 1)).astype(np.int32)
+            runs = pa.StructArray.from_arrays(
+                [pa.array(names[lang[new]], pa.string()), pa.array(np.diff(np.append(new, len(lang))))],
+                ["lang", "n_words"])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(names[best], pa.string()), pa.array(np.minimum(score, 1.0)),
+                 pa.ListArray.from_arrays(pa.array(offsets), runs)], ["doc_id", "lang_pred", "score", "runs"])
+
+
 def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id",
                        text_col: str = "text") -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, ``lang_pred``, ``score``, ``runs``.
@@ -207,27 +229,5 @@ def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc
     whatever their names.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = np.array([*shared.value.langs, UNKNOWN])
-        for whole in batches:
-            for batch in (whole.slice(i, SLICE) for i in range(0, whole.num_rows, SLICE)):
-                words, n = word_features(batch.column(1).to_pylist()), batch.num_rows
-                found = shared.value.probabilities(words) if len(names) > 1 else np.zeros((len(words), 1))
-                row = words.row[:len(found)]
-                sums = np.array([np.bincount(row, p, n) for p in found.T]).reshape(-1, n)
-                counts = np.bincount(row, minlength=n)
-                best = np.where(counts > 0, sums.argmax(axis=0) if len(sums) else 0, len(names) - 1)
-                score = (sums.max(axis=0) if len(sums) else np.zeros(n)) / np.maximum(counts, 1)
-                lang = found.argmax(axis=1) if len(found) else np.empty(0, int)
-                new = np.flatnonzero((np.diff(lang, prepend=-1) != 0) | (np.diff(row, prepend=-1) != 0))
-                offsets = np.searchsorted(row[new], np.arange(n + 1)).astype(np.int32)
-                runs = pa.StructArray.from_arrays(
-                    [pa.array(names[lang[new]], pa.string()), pa.array(np.diff(np.append(new, len(lang))))],
-                    ["lang", "n_words"])
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0), pa.array(names[best], pa.string()), pa.array(np.minimum(score, 1.0)),
-                     pa.ListArray.from_arrays(pa.array(offsets), runs)], ["doc_id", "lang_pred", "score", "runs"])
-
     return docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).mapInArrow(
-        label, "doc_id long, lang_pred string, score double, runs array<struct<lang:string,n_words:long>>")
+        lambda batches: _labelled(shared.value, batches), "doc_id long, lang_pred string, score double, runs array<struct<lang:string,n_words:long>>")

@@ -5,9 +5,10 @@ from __future__ import annotations
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from closingbell.llm import jobs
+from closingbell.llm import jobs, language_labels
 from closingbell.llm.language_labels import forward_backward, identify_languages, learn_languages
 from closingbell.llm.shared import read_documents
 from tests.conftest import data_root
@@ -72,3 +73,15 @@ def test_rare_languages_are_learned_beside_many_copies(spark):
     rows = [("the same words again", "en")] * 3000 + [(f"some words of text {i}", "en") for i in range(3000)]
     df = spark.createDataFrame([*rows, ("quelques mots de plus", "fr")], "text string, lang string")
     assert learn_languages(df).langs == ["en", "fr"]
+
+
+def test_texts_are_handled_by_their_bytes(monkeypatch):
+    held = []
+    monkeypatch.setattr(language_labels, "word_features",
+                        lambda texts, found=language_labels.word_features: held.append(sum(map(len, texts))) or found(texts))
+    texts = ["some words " * 20_000] * 12  # made up for the test
+    model = language_labels.fit(["one two three", "eins zwei drei"], ["en", "de"])
+    held.clear()
+    batch = pa.RecordBatch.from_arrays([pa.array(range(12)), pa.array(texts)], ["doc_id", "text"])
+    assert sum(part.num_rows for part in language_labels._labelled(model, iter([batch]))) == 12
+    assert sum(held) == sum(map(len, texts)) and max(held) <= 1 << 20
